@@ -35,12 +35,30 @@ def round_to_double(col: Column, scale: int = 2) -> Column:
     return F.round(col, scale).cast("double")
 
 
-def pct(part: Column, whole: Column, scale: int) -> Column:
-    """``100 * part / whole`` from integer counts, rounded half away from zero.
+def exact_ratio(num: Column, den: Column, scale: int, factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero to ``scale`` places, exactly.
 
-    The division runs in decimal (exact to 14 places), so the rounding decision is
-    exact for any realistic count; NULL when ``whole`` is 0.
+    Decimal division in Spark keeps only six fractional digits once operands
+    are wide, which can round a value just below a half-cent boundary the
+    wrong way.  Here the quotient is found by exact floor division
+    (``x - pmod(x, y)`` is a multiple of ``y``), so the rounding decision is
+    exact for any operands.  NULL when ``den`` is 0 or either side is NULL.
+    Returns a double.
     """
-    num = part.cast("decimal(20,0)") * F.lit(100)
-    den = F.when(whole != 0, whole.cast("decimal(20,0)"))
-    return F.round(num / den, scale).cast("double")
+    sign = F.signum(num) * F.signum(den)
+    x = F.abs(num).cast("decimal(30,10)") * F.lit(2 * factor * 10 ** scale).cast("decimal(8,0)")
+    y = F.when(den != 0, F.abs(den).cast("decimal(30,10)"))
+    floor_q = (x - F.pmod(x, y)) / y            # floor(2 * factor * 10^scale * |num/den|), exact
+    up = floor_q + F.lit(1)
+    halved = (up - F.pmod(up, F.lit(2))) / F.lit(2)   # floor((q + 1) / 2): half rounds up
+    return (sign * halved / F.lit(10 ** scale)).cast("double")
+
+
+def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
+    """Mean ``total / count`` rounded half away from zero to ``scale`` places."""
+    return exact_ratio(total, count, scale)
+
+
+def pct(part: Column, whole: Column, scale: int) -> Column:
+    """``100 * part / whole`` rounded half away from zero (exactly); NULL when ``whole`` is 0."""
+    return exact_ratio(part, whole, scale, 100)

@@ -25,6 +25,6 @@ def strip_whitespace(text: Column | str) -> Column:
 
 
 def batch_of_path(path: Column | str) -> Column:
-    """The ``batch_NN`` folder named in a landing file path (NULL if none)."""
-    found = F.regexp_extract(_col(path), r"(?:^|/)(batch_[0-9]+)/", 1)
+    """The ``batch_NN`` folder named in a landing file path (``batch_NN/`` or ``<col>=batch_NN/``); NULL if none."""
+    found = F.regexp_extract(_col(path), r"(?:^|/|=)(batch_[0-9]+)/", 1)
     return F.when(found != "", found)

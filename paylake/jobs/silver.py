@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paylake.functions.parsing import parse_event_time
 from paylake.operators import cleaning
-from paylake.operators.quality import apply_rules, deduplicate
+from paylake.operators import quality
+from paylake.operators.quality import apply_rules
 from paylake.plans.inputs import Inputs
 from paylake.plans.layers import flag_records, silver_frames
 
@@ -60,10 +61,10 @@ def dq_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_records(inputs.bronze(), inputs.rates, inputs.rules)
 
 
-def deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flagged record per transaction id (best copy), plus every id-less record."""
     inputs = Inputs(spark, tables_dir)
-    return deduplicate(flag_records(inputs.bronze(), inputs.rates, inputs.rules))
+    return quality.deduplicate(flag_records(inputs.bronze(), inputs.rates, inputs.rules))
 
 
 def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,4 +80,4 @@ def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["cast_columns", "time_parts", "convert_currency", "standardize_strings", "clean_transactions",
-           "dq_flags", "deduplicated", "silver_transactions", "silver_quarantine", "apply_rules"]
+           "dq_flags", "deduplicate", "silver_transactions", "silver_quarantine", "apply_rules"]

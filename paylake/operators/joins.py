@@ -1,0 +1,21 @@
+"""Join helpers with an explicit broadcast size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension-like side is broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()`` (it stops early on a large
+    side).  Beyond the bound the frame is returned unmarked and Spark plans a
+    shuffle join, where adaptive execution splits skewed partitions.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.functions.money import money, pct, round_to_double
+from paylake.functions.money import exact_mean, money, pct, round_to_double
 
 COMPLETED = "completed"
 FAILED = "failed"
@@ -42,7 +42,7 @@ def merchant_daily(silver: DataFrame, run_at: Column | None = None) -> DataFrame
             n.alias("total_txn_count"),
             F.count_if(F.col("status") == COMPLETED).alias("completed_count"),
             round_to_double(F.sum(m)).alias("total_amount_usd"),
-            round_to_double(F.avg(m)).alias("avg_amount_usd"),
+            exact_mean(F.sum(m), F.count(m)).alias("avg_amount_usd"),
             round_to_double(F.max(m)).alias("max_amount_usd"),
             F.count_distinct("user_id").alias("unique_users"),
             pct(F.count_if(F.col("is_online")), n, 1).alias("online_pct"),
@@ -64,7 +64,7 @@ def daily_metrics(silver: DataFrame) -> DataFrame:
                 "daily_revenue_usd"),
             n.alias("total_transactions"),
             F.count_distinct("user_id").alias("active_users"),
-            round_to_double(F.avg(m)).alias("avg_txn_value"),
+            exact_mean(F.sum(m), F.count(m)).alias("avg_txn_value"),
             pct(F.count_if(F.col("status") == FAILED), n, 2).alias("failed_txn_rate_pct"),
             pct(F.count_if(F.col("is_online")), n, 1).alias("online_share_pct"),
         )
@@ -147,7 +147,7 @@ def period_totals(kpis: DataFrame) -> DataFrame:
     return kpis.agg(
         round_to_double(F.coalesce(F.sum(money("daily_revenue_usd")), F.lit(0))).alias("total_revenue_usd"),
         F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("long").alias("total_transactions"),
-        round_to_double(F.avg(money("failed_txn_rate_pct"))).alias("avg_failed_rate_pct"),
+        exact_mean(F.sum(money("failed_txn_rate_pct")), F.count("failed_txn_rate_pct")).alias("avg_failed_rate_pct"),
     )
 
 

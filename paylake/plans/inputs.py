@@ -46,3 +46,16 @@ class Inputs:
     @cached_property
     def rules(self) -> list[Rule]:
         return rules_from_table(self.table("dq_rules"))
+
+
+def validated(spark: SparkSession, tables_dir: str):
+    """Bronze rows of the landed records and their silver/quarantine split.
+
+    Returns ``(inputs, bronze, frames)``; every frame is a lazy plan over the
+    input tables.
+    """
+    from paylake.plans.layers import silver_frames
+
+    inputs = Inputs(spark, tables_dir)
+    bronze = inputs.bronze()
+    return inputs, bronze, silver_frames(bronze, inputs.rates, inputs.rules)

@@ -22,7 +22,8 @@ def build_session(master: str = "local[*]", app_name: str = "paylake",
 
     The web UI stays off: batch jobs report through tables, not a server.
     """
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
