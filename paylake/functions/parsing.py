@@ -23,7 +23,8 @@ FALSE_TEXTS = ["f", "false", "n", "no", "0"]
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+# White space trimmed around amounts and flags (the characters regex \s matches).
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,12 +37,12 @@ def parse_amount(text: Column | str) -> Column:
     Thousands separators, ``NaN``, exponents, words and empty text give NULL.
     """
     t = _col(text)
-    return F.when(t.rlike(AMOUNT_PATTERN), F.regexp_replace(t, _EDGE_WHITESPACE, "").try_cast(MONEY))
+    return F.when(t.rlike(AMOUNT_PATTERN), F.btrim(t, F.lit(WHITESPACE)).try_cast(MONEY))
 
 
 def parse_flag(text: Column | str) -> Column:
     """Boolean text: t/true/y/yes/1 and f/false/n/no/0, any case, white space trimmed."""
-    norm = F.lower(F.regexp_replace(_col(text), _EDGE_WHITESPACE, ""))
+    norm = F.lower(F.btrim(_col(text), F.lit(WHITESPACE)))
     return F.when(norm.isin(TRUE_TEXTS), F.lit(True)).when(norm.isin(FALSE_TEXTS), F.lit(False))
 
 

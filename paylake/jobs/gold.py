@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators import metrics
-from paylake.plans.inputs import Inputs
-from paylake.plans.layers import silver_frames
+from paylake.plans.inputs import validated
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inputs = Inputs(spark, tables_dir)
-    return silver_frames(inputs.bronze(), inputs.rates, inputs.rules).silver
+def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
+    return validated(spark, tables_dir, staged)[2].silver
 
 
 def merchant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily KPI gold rows, one per date, sorted by date."""
-    return metrics.daily_kpis(_silver(spark, tables_dir))
+    return metrics.daily_kpis(_silver(spark, tables_dir, staged=True))
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,9 +54,9 @@ def top_merchants(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 
 def period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period revenue, volume and mean daily failure rate."""
-    return metrics.period_totals(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return metrics.period_totals(metrics.daily_kpis(_silver(spark, tables_dir, staged=True)))
 
 
 def peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day with the highest completed revenue."""
-    return metrics.peak_day(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return metrics.peak_day(metrics.daily_kpis(_silver(spark, tables_dir, staged=True)))

@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) that states the result of many jobs exactly.
 
-Each job's SQL is the shared definition of the validated records
-(``sql/validated_records.sql``) followed by the job's own final ``SELECT``
-(``sql/<job>.sql``); both are plain files beside the jobs.  The tests run
-them in DuckDB over the same input tables and compare with Spark.
+Each job's SQL is a plain file ``sql/<job>.sql`` beside the jobs.  Unless its
+first line is ``-- standalone``, it continues the shared definition of the
+validated records (``sql/validated_records.sql``, a ``WITH`` clause defining
+flagged, verdicts, survivors, silver and quarantine).  The tests run the SQL in
+DuckDB over the same input tables and compare the rows with Spark's.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 BASE = "validated_records"
+STANDALONE = "-- standalone"
 
 
 def reference_sql() -> dict[str, str]:
@@ -22,7 +24,5 @@ def reference_sql() -> dict[str, str]:
         if path.stem == BASE:
             continue
         body = path.read_text()
-        out[path.stem] = body if body.lstrip().upper().startswith(("SELECT", "WITH")) and "FROM silver" not in body \
-            and "FROM quarantine" not in body and "FROM flagged" not in body and "FROM survivors" not in body \
-            else base + body
+        out[path.stem] = body if body.startswith(STANDALONE) else base + body
     return out

@@ -9,8 +9,8 @@ from paylake.operators import audit, faults, metrics, reports, sketches, windows
 from paylake.plans.inputs import Inputs, validated
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validated(spark, tables_dir)[2].silver
+def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
+    return validated(spark, tables_dir, staged)[2].silver
 
 
 def _quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,13 +26,13 @@ def quarantine_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_split_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted vs quarantined counts and their split after dedup."""
-    _, _, f = validated(spark, tables_dir)
+    _, _, f = validated(spark, tables_dir, staged=True)
     return audit.dq_split_stats(f.silver, f.quarantine)
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and quarantine counts and the pass rate against bronze."""
-    _, bronze, f = validated(spark, tables_dir)
+    _, bronze, f = validated(spark, tables_dir, staged=True)
     return audit.layer_reconciliation(bronze, f.silver, f.quarantine)
 
 
@@ -49,13 +49,13 @@ def quarantine_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze row per source file: accepted, quarantined or removed as duplicate."""
-    _, bronze, f = validated(spark, tables_dir)
+    _, bronze, f = validated(spark, tables_dir, staged=True)
     return audit.source_file_reconciliation(bronze, f.silver, f.quarantine)
 
 
 def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass rate per landing batch."""
-    _, bronze, f = validated(spark, tables_dir)
+    _, bronze, f = validated(spark, tables_dir, staged=True)
     return audit.batch_quality_trend(bronze, f.silver, f.quarantine)
 
 
@@ -129,7 +129,7 @@ def inject_faults(spark: SparkSession, tables_dir: str, rate: float = 0.03, fact
     """
     from paylake.functions.parsing import parse_amount
 
-    landed = Inputs(spark, tables_dir).landed
+    landed = Inputs(spark, tables_dir).landed_scan
     rows = landed.select(
         "transaction_id", "landing_file", parse_amount("amount").cast("double").alias("amount"),
         F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__pos"),
@@ -141,9 +141,9 @@ def inject_faults(spark: SparkSession, tables_dir: str, rate: float = 0.03, fact
 
 # -- silver analytics -----------------------------------------------------------------
 
-def _silver_report(fn):
+def _silver_report(fn, staged: bool = False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_silver(spark, tables_dir))
+        return fn(_silver(spark, tables_dir, staged))
 
     job.__name__ = fn.__name__
     job.__qualname__ = fn.__name__
@@ -165,23 +165,23 @@ category_share_daily = _silver_report(reports.category_share_daily)
 spend_rollup = _silver_report(reports.spend_rollup)
 weekly_merchant_summary = _silver_report(reports.weekly_merchant_summary)
 merchant_amount_profile = _silver_report(reports.merchant_amount_profile)
-amount_spike_detection = _silver_report(reports.amount_spike_detection)
+amount_spike_detection = _silver_report(reports.amount_spike_detection, staged=True)
 merchant_amount_percentiles = _silver_report(reports.merchant_amount_percentiles)
 top_merchants_per_category = _silver_report(reports.top_merchants_per_category)
 merchant_running_totals = _silver_report(windows.merchant_running_totals)
-approx_daily_active_users = _silver_report(sketches.approx_daily_active_users)
-approx_merchant_daily_users = _silver_report(sketches.approx_merchant_daily_users)
+approx_daily_active_users = _silver_report(sketches.approx_daily_active_users, staged=True)
+approx_merchant_daily_users = _silver_report(sketches.approx_merchant_daily_users, staged=True)
 approx_amount_percentiles = _silver_report(sketches.approx_amount_percentiles)
 
 
 def daily_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's completed revenue against the previous calendar day's."""
-    return windows.daily_revenue_change(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return windows.daily_revenue_change(metrics.daily_kpis(_silver(spark, tables_dir, staged=True)))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-calendar-day completed revenue per day."""
-    return windows.rolling_7day_revenue(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return windows.rolling_7day_revenue(metrics.daily_kpis(_silver(spark, tables_dir, staged=True)))
 
 
 def merchant_day_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Reference SQL (DuckDB) for the validated records: every landed record parsed,
 -- converted, standardised and flagged, then deduplicated by transaction id.
--- Defines the relations flagged, survivors, silver and quarantine; a report's
--- reference SQL appends its final SELECT.
+-- Defines the relations flagged, verdicts, survivors, silver and quarantine
+-- (silver and survivors also carry the exact amounts amount_usd_dec and
+-- amount_dec); a report's reference SQL appends its final SELECT.
 WITH landed AS (
   SELECT * FROM txn_landing
 ), rates AS (
@@ -42,7 +43,7 @@ WITH landed AS (
   SELECT
     transaction_id, user_id, merchant_name, merchant_category, amount, currency, card_type, country,
     is_online, status, _ingest_timestamp, _source_file, txn_timestamp, txn_date, txn_hour,
-    CAST(amount_usd_dec AS DOUBLE) AS amount_usd, _silver_timestamp,
+    CAST(amount_usd_dec AS DOUBLE) AS amount_usd, _silver_timestamp, amount_usd_dec,
     coalesce(amount_usd_dec > 0, FALSE) AS dq_valid_amount,
     coalesce(amount_usd_dec < 50000, FALSE) AS dq_valid_amount_ceiling,
     transaction_id IS NOT NULL AS dq_no_null_txn_id,
@@ -55,7 +56,7 @@ WITH landed AS (
   SELECT *, dq_valid_amount AND dq_valid_amount_ceiling AND dq_no_null_txn_id AND dq_no_null_user
             AND dq_valid_status AND dq_valid_timestamp AND dq_valid_currency AS _dq_passed
   FROM flagged
-), ranked AS (
+), dedup_ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY transaction_id
     ORDER BY _dq_passed DESC, _source_file DESC, transaction_id DESC NULLS LAST, user_id DESC NULLS LAST,
@@ -66,11 +67,11 @@ WITH landed AS (
              txn_hour DESC NULLS LAST, amount_usd DESC NULLS LAST) AS dedup_rank
   FROM verdicts
 ), survivors AS (
-  SELECT * EXCLUDE (dedup_rank) FROM ranked WHERE transaction_id IS NULL OR dedup_rank = 1
+  SELECT * EXCLUDE (dedup_rank) FROM dedup_ranked WHERE transaction_id IS NULL OR dedup_rank = 1
 ), silver AS (
   SELECT transaction_id, user_id, merchant_name, merchant_category, amount, currency, card_type, country,
          is_online, status, _ingest_timestamp, _source_file, txn_timestamp, txn_date, txn_hour, amount_usd,
-         _silver_timestamp
+         _silver_timestamp, amount_usd_dec, CAST(amount AS DECIMAL(28,10)) AS amount_dec
   FROM survivors WHERE _dq_passed
 ), quarantine AS (
   SELECT *, concat_ws(', ',

@@ -91,18 +91,18 @@ def deduplicate(flagged: DataFrame, key: str = "transaction_id",
     greatest ``_source_file`` (later batch folders win), then the greatest
     values of the remaining columns in output order with NULL lowest, so the
     choice is total and repeatable.  It is computed as ``max(struct(...))`` per
-    key: a hash/sort aggregate with a map-side partial step, so a key with
-    millions of copies is reduced inside every map task before the shuffle
-    instead of being gathered whole into one task.
+    key: an aggregate with a map-side partial step, so a key with millions of
+    copies is reduced inside every map task before the shuffle instead of
+    being gathered whole into one task.  A NULL key is paired with a row-unique
+    number, so id-less rows never merge and need no second pass.
     """
     columns = columns or flagged.columns
     ordered = F.struct(F.col("_dq_passed").alias("__passed"), F.col("_source_file").alias("__file"),
                        *[F.col(c) for c in columns])
-    keyed = (flagged.where(F.col(key).isNotNull())
-             .groupBy(key).agg(F.max(ordered).alias("__best"))
-             .select(*[F.col(f"__best.{c}").alias(c) for c in columns]))
-    keyless = flagged.where(F.col(key).isNull()).select(*columns)
-    return keyed.unionByName(keyless)
+    solo = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    return (flagged.withColumn("__solo", solo)
+            .groupBy(key, "__solo").agg(F.max(ordered).alias("__best"))
+            .select(*[F.col(f"__best.{c}").alias(c) for c in columns]))
 
 
 def accepted(survivors: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from paylake.operators.cleaning import Rates
 from paylake.operators.quality import Rule, rules_from_table
 from paylake.sources.landing import landed_bronze
-from paylake.sources.tables import read_input
+from paylake.plans.staging import spread, stage
+from paylake.sources.tables import read_input, table_path
 
 
 class Inputs:
@@ -23,10 +24,18 @@ class Inputs:
         return read_input(self.spark, self.tables_dir, name)
 
     @property
-    def landed(self) -> DataFrame:
-        """One row per data line of a landed CSV file, with its batch and file."""
+    def landed_scan(self) -> DataFrame:
+        """The stored landed records as scanned (file metadata columns available)."""
         return self.table("txn_landing")
 
+    @property
+    def landed(self) -> DataFrame:
+        """One row per data line of a landed CSV file, with its batch and file.
+
+        Spread over all cores when the stored file is too small to split.
+        """
+        return spread(self.spark, self.landed_scan, table_path(self.tables_dir, "txn_landing"))
+
     @property
     def landing_files(self) -> DataFrame:
         return self.table("landing_files")
@@ -41,21 +50,44 @@ class Inputs:
 
     @cached_property
     def rates(self) -> Rates:
-        return Rates.from_table(self.table("fx_rates"))
+        return _cached_catalogue(self.spark, table_path(self.tables_dir, "fx_rates"),
+                                 lambda: Rates.from_table(self.table("fx_rates")))
 
     @cached_property
     def rules(self) -> list[Rule]:
-        return rules_from_table(self.table("dq_rules"))
+        return _cached_catalogue(self.spark, table_path(self.tables_dir, "dq_rules"),
+                                 lambda: rules_from_table(self.table("dq_rules")))
+
+
+# Small catalogues (rates, rules) turned into plan expressions, keyed by the
+# table's path and modification time so a rewritten table is read again.
+_CATALOGUES: dict[tuple, object] = {}
+
+
+def _cached_catalogue(spark: SparkSession, path: str, load):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (spark.sparkContext.applicationId, path, int(fs.getFileStatus(hpath).getModificationTime()))
+    if key not in _CATALOGUES:
+        _CATALOGUES[key] = load()
+    return _CATALOGUES[key]
 
 
-def validated(spark: SparkSession, tables_dir: str):
+def validated(spark: SparkSession, tables_dir: str, staged: bool = False):
     """Bronze rows of the landed records and their silver/quarantine split.
 
-    Returns ``(inputs, bronze, frames)``; every frame is a lazy plan over the
-    input tables.
+    Returns ``(inputs, bronze, frames)``.  With ``staged`` the deduplicated
+    survivors are written once to the shared folder, for jobs that read them
+    more than once; otherwise every frame is a lazy plan over the inputs.
     """
-    from paylake.plans.layers import silver_frames
+    from paylake.operators.quality import accepted, quarantined
+    from paylake.plans.layers import SilverFrames, silver_frames
 
     inputs = Inputs(spark, tables_dir)
     bronze = inputs.bronze()
-    return inputs, bronze, silver_frames(bronze, inputs.rates, inputs.rules)
+    frames = silver_frames(bronze, inputs.rates, inputs.rules)
+    if staged:
+        kept = stage(spark, frames.survivors, "survivors")
+        frames = SilverFrames(kept, accepted(kept), quarantined(kept, inputs.rules))
+    return inputs, bronze, frames

@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "paylake",
                .config("spark.ui.showConsoleProgress", "false"))
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
+    if master.startswith("local") and "spark.driver.memory" not in (extra or {}):
+        # Local mode runs every task inside the driver JVM.
+        builder = builder.config("spark.driver.memory", "16g")
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
