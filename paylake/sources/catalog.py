@@ -52,7 +52,7 @@ class Lakehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def drop(self, table: str) -> None:
         """Remove the table from the catalog; a missing table is fine.
