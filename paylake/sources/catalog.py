@@ -28,6 +28,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("num_output_rows", T.LongType(), False),
     T.StructField("location", T.StringType(), False),
     T.StructField("partition_by", T.StringType(), True),
+    T.StructField("source_batch", T.StringType(), True),
 ])
 
 
@@ -87,11 +88,22 @@ class Lakehouse:
                 .orderBy(F.col("version").desc()).limit(1).first())
 
     def _append_log(self, table: str, version: int, operation: str, rows: int,
-                    location: str, partition_by: list[str] | None) -> None:
+                    location: str, partition_by: list[str] | None, source_batch: str | None = None) -> None:
         entry = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
-                  rows, location, ",".join(partition_by) if partition_by else None)]
+                  rows, location, ",".join(partition_by) if partition_by else None, source_batch)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def applied(self, table: str, source_batch: str) -> bool:
+        """Whether a write tagged ``source_batch`` was already logged for ``table``.
+
+        Incremental writers tag each write with their micro-batch, so a batch
+        replayed after a restart is not applied twice.
+        """
+        log = self._log_frame()
+        if log is None:
+            return False
+        return log.where((F.col("table_name") == table) & (F.col("source_batch") == source_batch)).limit(1).count() > 0
+
     def history(self, table: str, n: int = 5) -> DataFrame:
         """The latest ``n`` writes of ``table``, newest first."""
         log = self._log_frame()
@@ -114,7 +126,8 @@ class Lakehouse:
         return self.spark.read.parquet(location).count()
 
     def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-              operation: str = "overwrite", sort_within: list[str] | None = None) -> int:
+              operation: str = "overwrite", sort_within: list[str] | None = None,
+              source_batch: str | None = None) -> int:
         """Replace the table's rows and schema with ``df``; returns the row count.
 
         The rows go to a new folder and the view is repointed afterwards, so the
@@ -130,7 +143,7 @@ class Lakehouse:
         writer.parquet(location)
         rows = self._count(location)
         self._point(table, location, df.schema)
-        self._append_log(table, version, operation, rows, location, partition_by)
+        self._append_log(table, version, operation, rows, location, partition_by, source_batch)
         return rows
 
     def append(self, df: DataFrame, table: str) -> int:
@@ -148,17 +161,43 @@ class Lakehouse:
         self._append_log(table, latest["version"] + 1, "append", rows, location, partition_by)
         return rows
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> int:
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str],
+                           source_batch: str | None = None) -> int:
         """Rewrite only the partitions present in ``df``; all others stay untouched.
 
         The table must have been written partitioned by ``partition_by``.
+        Dynamic partition overwrite stages the new partitions and swaps each
+        in at commit, so a failed write leaves the old partitions in place.
         """
         latest = self._latest(table)
         if latest is None or not self.exists(table):
-            return self.write(df, table, partition_by=partition_by, operation="merge")
+            return self.write(df, table, partition_by=partition_by, operation="merge", source_batch=source_batch)
         location = latest["location"]
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
         rows = self._count(location)
-        self._append_log(table, latest["version"] + 1, "merge", rows, location, partition_by)
+        self._append_log(table, latest["version"] + 1, "merge", rows, location, partition_by, source_batch)
+        return rows
+
+    def append_batch(self, df: DataFrame, table: str, source_batch: str) -> int:
+        """Append one micro-batch idempotently.
+
+        The rows go to their own sub-folder named after the batch, written in
+        overwrite mode: a batch replayed after a failure rewrites the same
+        folder instead of adding its rows twice.  The first batch creates the
+        table.
+        """
+        latest = self._latest(table)
+        if latest is None or not self.exists(table):
+            version = 0 if latest is None else latest["version"] + 1
+            location = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        else:
+            version, location = latest["version"] + 1, latest["location"]
+        safe = "".join(ch if ch.isalnum() else "_" for ch in source_batch)
+        df.write.mode("overwrite").parquet(f"{location}/batch_key={safe}")
+        rows = self._count(location)
+        if latest is None or not self.exists(table):
+            self._point(table, location, df.schema)
+        if not self.applied(table, source_batch):
+            self._append_log(table, version, "append", rows, location, None, source_batch)
         return rows
