@@ -51,6 +51,20 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toUri().toString().rstrip("/")
 
 
+def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
+    """``path`` relative to the folder ``root``; paths outside ``root`` stay as they are.
+
+    Spark spells a local file URI ``file:/x`` while a qualified folder may be
+    ``file:///x``; both spellings of the root are recognised.
+    """
+    qualified = qualified_uri(spark, root) + "/"
+    prefixes = {qualified, qualified.replace("file:///", "file:/", 1)}
+    out = path
+    for prefix in sorted(prefixes):
+        out = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(out)
+    return out
+
+
 def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
                  schema: T.StructType = LANDING_SCHEMA, ingest_at: Column | None = None) -> DataFrame:
     """Read every CSV file under ``root`` (any depth) as all-text bronze rows.
@@ -74,8 +88,7 @@ def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
     df = reader.csv(root)
     path = F.col("_metadata.file_path")
     if relative_to is not None:
-        prefix = qualified_uri(spark, relative_to) + "/"
-        path = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+        path = relative_path(spark, path, relative_to)
     # Unquoted empty fields carry no text at all: NULL.
     fields = [F.when(F.col(c) != _NULL_SENTINEL, F.col(c)).alias(c) for c in schema.fieldNames()]
     stamp = ingest_at if ingest_at is not None else F.current_timestamp()

@@ -23,7 +23,7 @@ from paylake.plans.incremental import merge_silver, refresh_gold
 from paylake.plans.layers import flag_records
 from paylake.schema import BRONZE_TABLE, LANDING_SCHEMA
 from paylake.sources.catalog import Lakehouse
-from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, qualified_uri
+from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, relative_path
 
 MONITOR_TABLE = "landing_quality_monitor"
 
@@ -48,8 +48,7 @@ def landing_stream(spark: SparkSession, landing_root: str, relative_to: str | No
            .csv(landing_root))
     path = F.col("_metadata.file_path")
     if relative_to is not None:
-        prefix = qualified_uri(spark, relative_to) + "/"
-        path = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+        path = relative_path(spark, path, relative_to)
     fields = [F.when(F.col(c) != _NULL_SENTINEL, F.col(c)).alias(c) for c in LANDING_SCHEMA.fieldNames()]
     return raw.select(*fields, path.alias("_source_file"))
 
