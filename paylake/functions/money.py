@@ -60,5 +60,12 @@ def exact_mean(total: Column, count: Column, scale: int = 2) -> Column:
 
 
 def pct(part: Column, whole: Column, scale: int) -> Column:
-    """``100 * part / whole`` rounded half away from zero (exactly); NULL when ``whole`` is 0."""
-    return exact_ratio(part, whole, scale, 100)
+    """``100 * part / whole`` for non-negative counts, rounded half away from zero; NULL when ``whole`` is 0.
+
+    Integer arithmetic: ``floor((part * 2 * 100 * 10^scale + whole) / (2 * whole))``, with the floor
+    division done as ``x - pmod(x, d)`` so every intermediate is an exact integer (well inside the
+    53-bit range of a double for any count below 10^11).
+    """
+    x = part.cast("long") * F.lit(2 * 100 * 10 ** scale) + whole.cast("long")
+    d = F.when(whole != 0, whole.cast("long") * F.lit(2))
+    return (((x - F.pmod(x, d)) / d) / F.lit(10 ** scale)).cast("double")

@@ -187,3 +187,9 @@ def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_day_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchant-day rows ranked by spend within each day."""
     return windows.merchant_day_rank(metrics.merchant_daily(_silver(spark, tables_dir)))
+
+
+def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of each directory merchant's rows filed under another category."""
+    inputs, _, f = validated(spark, tables_dir)
+    return audit.merchant_category_drift(f.silver, inputs.merchants)

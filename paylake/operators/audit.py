@@ -238,3 +238,21 @@ def preview(silver: DataFrame, n: int = 10) -> DataFrame:
     """The n silver rows with the smallest transaction ids, a few columns."""
     return (silver.select("transaction_id", "merchant_name", "amount_usd", "status", "txn_date")
             .orderBy("transaction_id").limit(n))
+
+
+def merchant_category_drift(silver: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per directory merchant and Monday-start week: rows filed under another category than the directory's.
+
+    Only merchants found in the directory (exact name) are scored; a NULL
+    category counts as drift.  ``drift_pct`` is the drifted share of the
+    week's rows, 2 decimals, half away from zero.
+    """
+    from paylake.operators.reports import week_start
+
+    directory = merchants.select("merchant_name", F.col("merchant_category").alias("__dir_category"))
+    joined = silver.join(bounded_broadcast(directory), "merchant_name")
+    drifted = ~F.coalesce(F.col("merchant_category") == F.col("__dir_category"), F.lit(False))
+    return (joined.withColumn("week_start", week_start())
+            .groupBy("merchant_name", "week_start")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(drifted).alias("drifted_rows"))
+            .withColumn("drift_pct", pct(F.col("drifted_rows"), F.col("rows"), 2)))

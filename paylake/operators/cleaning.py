@@ -121,13 +121,42 @@ def standardize_strings(df: DataFrame, spec: dict[str, str | None] | None = None
 
 
 def clean_transactions(bronze: DataFrame, rates: Rates, run_at: Column | None = None) -> DataFrame:
-    """Turn bronze rows into typed, converted, standardised silver-shaped rows; nothing is dropped."""
+    """Turn bronze rows into typed, converted, standardised silver-shaped rows; nothing is dropped.
+
+    The same steps as ``cast_columns``, ``with_time_parts``, ``convert_currency`` and
+    ``standardize_strings``, composed into a single projection.
+    """
     stamp = run_at if run_at is not None else F.current_timestamp()
-    out = (
-        bronze.transform(cast_columns)
-        .transform(with_time_parts)
-        .transform(convert_currency, rates)
-        .transform(standardize_strings)
-        .withColumn("_silver_timestamp", stamp.cast("timestamp"))
+    typed = bronze.select(
+        *[c for c in bronze.columns if c not in ("amount", "is_online")],
+        parse_amount("amount").cast("double").alias("amount"),
+        parse_flag("is_online").alias("is_online"),
+        parse_event_time("timestamp").alias("txn_timestamp"),
     )
-    return out.select(*SILVER_COLUMNS)
+    std = {name: F.col(name) for name in DEFAULT_STANDARDIZE}
+    for name, case in DEFAULT_STANDARDIZE.items():
+        c = strip_spaces(name)
+        std[name] = F.lower(c) if case == "lower" else F.upper(c) if case == "upper" else c
+    exprs = {
+        **std,
+        "txn_date": utc_date("txn_timestamp"),
+        "txn_hour": utc_hour("txn_timestamp"),
+        "amount_usd": _amount_usd(rates),
+        "_silver_timestamp": stamp.cast("timestamp"),
+    }
+    if rates.inline is None:
+        return typed.transform(convert_currency, rates).select(
+            *[exprs[c].alias(c) if c in exprs and c != "amount_usd" else F.col(c) for c in SILVER_COLUMNS])
+    return typed.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in SILVER_COLUMNS])
+
+
+def _amount_usd(rates: Rates) -> Column:
+    exact = money("amount")
+    if rates.inline is None:
+        return F.col("amount_usd")
+    if not rates.inline:
+        return _apply_rate(exact, F.lit(None).cast(RATE_TYPE))
+    pairs = []
+    for code, rate in sorted(rates.inline.items()):
+        pairs += [F.lit(code), F.lit(rate).cast(RATE_TYPE)]
+    return _apply_rate(exact, F.try_element_at(F.create_map(*pairs), F.col("currency")))
