@@ -112,13 +112,37 @@ def top_category(silver: DataFrame, ties: str = "first") -> DataFrame:
 
 
 def daily_kpis(silver: DataFrame, run_at: Column | None = None, ties: str = "first") -> DataFrame:
-    """Daily metrics joined with the top category: one row per date, sorted by date.
+    """Daily metrics with the top category: one row per date, sorted by date.
 
-    Both sides are aggregates with one row per date, so adaptive execution
-    broadcasts whichever is small at run time.
+    One pass over silver: a ``rollup(txn_date, merchant_category)`` aggregate
+    yields the per-date metrics and the per-(date, category) spend together,
+    and a window over each date's few rows picks the top category (greatest
+    exact spend, then the smallest name, NULL last).  ``ties='all'`` joins
+    every category sharing the top spend instead (one row per tied category).
     """
-    return (daily_metrics(silver)
-            .join(top_category(silver, ties), "txn_date", "left")
+    if ties == "all":
+        return (daily_metrics(silver).join(top_category(silver, "all"), "txn_date", "left")
+                .withColumn("_gold_updated_at", _stamp(run_at)).orderBy("txn_date"))
+    m = money("amount_usd")
+    n = F.count(F.lit(1))
+    r = (_dated(silver).rollup("txn_date", "merchant_category").agg(
+        round_to_double(F.coalesce(F.sum(F.when(F.col("status") == COMPLETED, m)), F.lit(0))).alias(
+            "daily_revenue_usd"),
+        n.alias("total_transactions"),
+        F.count_distinct("user_id").alias("active_users"),
+        exact_mean(F.sum(m), F.count(m)).alias("avg_txn_value"),
+        pct(F.count_if(F.col("status") == FAILED), n, 2).alias("failed_txn_rate_pct"),
+        pct(F.count_if(F.col("is_online")), n, 1).alias("online_share_pct"),
+        F.sum(m).alias("__spend"),
+        F.grouping("txn_date").alias("__gd"),
+        F.grouping("merchant_category").alias("__gc"),
+    ).where(F.col("__gd") == 0))
+    w = Window.partitionBy("txn_date").orderBy(F.col("__gc").asc(), F.col("__spend").desc(),
+                                               F.col("merchant_category").asc_nulls_last())
+    top = F.first(F.col("merchant_category")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (r.withColumn("top_category", top).where(F.col("__gc") == 1)
+            .select(*[c for c in ("txn_date", "daily_revenue_usd", "total_transactions", "active_users",
+                                  "avg_txn_value", "failed_txn_rate_pct", "online_share_pct", "top_category")])
             .withColumn("_gold_updated_at", _stamp(run_at))
             .orderBy("txn_date"))
 

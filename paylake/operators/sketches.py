@@ -27,20 +27,26 @@ def approx_distinct(df: DataFrame, keys: list[str], col: str, out: str,
                     rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct ``col`` per ``keys`` group; exact for small groups.
 
-    Pass 1 estimates every group with HyperLogLog++.  Pass 2 recounts exactly
-    only the groups estimated at ``exact_below`` or fewer, by semi-joining
-    their keys back to the rows; its shuffle carries only those groups'
-    (key, value) pairs.  NULL grouping keys are matched null-safely.
+    A group with at most ``exact_below`` rows cannot hold more distinct values
+    than that, so it is counted exactly (a (key, value) pre-aggregation).
+    Only the larger groups, at most rows / ``exact_below`` of them, carry a
+    HyperLogLog++ sketch; any whose estimate is still at most ``exact_below``
+    is recounted exactly.  NULL grouping keys are matched null-safely.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    small = est.where(F.col("__est") <= exact_below).select(*keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    large_keys = sizes.where(F.col("__rows") > exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    large_keys = bounded_broadcast(large_keys)
     cond = [df[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys]
-    small_keys = bounded_broadcast(small.select(*[F.col(k).alias(f"__k_{k}") for k in keys]))
-    exact = (df.join(small_keys, cond, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(col).alias("__exact")))
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(*[est[k] for k in keys],
-                         F.coalesce(F.col("__exact"), F.col("__est")).cast("long").alias(out))
+    in_large = df.join(large_keys, cond, "left_semi")
+    in_small = df.join(large_keys, cond, "left_anti")
+    exact_small = in_small.groupBy(*keys).agg(F.count_distinct(col).alias(out))
+    est = in_large.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
+    low = est.where(F.col("__est") <= exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    recount = (in_large.join(bounded_broadcast(low), cond, "left_semi")
+               .groupBy(*keys).agg(F.count_distinct(col).alias(out)))
+    high = est.where(F.col("__est") > exact_below).select(*keys, F.col("__est").alias(out))
+    return (exact_small.unionByName(recount).unionByName(high)
+            .select(*keys, F.col(out).cast("long").alias(out)))
 
 
 def approx_daily_active_users(silver: DataFrame) -> DataFrame:

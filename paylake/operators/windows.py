@@ -22,11 +22,15 @@ def merchant_running_totals(silver: DataFrame) -> DataFrame:
 
 
 def daily_revenue_change(kpis: DataFrame) -> DataFrame:
-    """Each day's completed revenue against the previous calendar day's (NULL when that day is absent)."""
-    prev = kpis.select(F.date_add("txn_date", 1).alias("txn_date"),
-                       F.col("daily_revenue_usd").alias("prev_revenue_usd"))
-    cur = kpis.select("txn_date", "daily_revenue_usd")
-    j = cur.join(prev, "txn_date", "left")
+    """Each day's completed revenue against the previous calendar day's (NULL when that day is absent).
+
+    ``lag`` over the date-ordered daily rows (one per day) gives the previous
+    row; it counts only when it is exactly the day before.
+    """
+    w = Window.orderBy("txn_date")
+    prev_date = F.lag("txn_date").over(w)
+    prev = F.when(prev_date == F.date_sub(F.col("txn_date"), 1), F.lag("daily_revenue_usd").over(w))
+    j = kpis.select("txn_date", "daily_revenue_usd", prev.alias("prev_revenue_usd"))
     change = exact_ratio(money("daily_revenue_usd") - money("prev_revenue_usd"), money("prev_revenue_usd"), 2, 100)
     return j.select("txn_date", "daily_revenue_usd", "prev_revenue_usd", change.alias("change_pct"))
 
