@@ -153,6 +153,7 @@ def _silver_report(fn, staged: bool = False):
 
 currency_mix_daily = _silver_report(reports.currency_mix_daily)
 hourly_profile = _silver_report(reports.hourly_profile)
+hourly_weekday_profile = _silver_report(reports.hourly_weekday_profile)
 channel_mix_daily = _silver_report(reports.channel_mix_daily)
 country_daily_spend = _silver_report(reports.country_daily_spend)
 card_type_mix = _silver_report(reports.card_type_mix)

@@ -210,3 +210,11 @@ def top_merchants_per_category(silver: DataFrame, k: int = 3) -> DataFrame:
     return (per.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
             .select("merchant_category", "position", "merchant_name",
                     round_to_double(F.col("__spend")).alias("total_amount_usd")))
+
+
+def hourly_weekday_profile(silver: DataFrame) -> DataFrame:
+    """Per (ISO weekday 1 = Monday .. 7 = Sunday, UTC hour): volume, spend and failure share."""
+    weekday = (F.pmod(F.dayofweek("txn_date") + F.lit(5), F.lit(7)) + F.lit(1)).cast("int")
+    return (silver.withColumn("weekday", weekday).groupBy("weekday", "txn_hour")
+            .agg(_n().alias("txn_count"), round_to_double(_spend()).alias("total_amount_usd"),
+                 pct(F.count_if(F.col("status") == FAILED), _n(), 2).alias("failed_pct")))

@@ -61,6 +61,10 @@ def write_silver(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, rates:
                  rules: list[Rule]) -> dict:
     """Validate bronze into the silver and quarantine tables; returns split counts.
 
+    Both tables are partitioned by ``txn_date``, the layout incremental merges
+    rewrite partition by partition (quarantine rows without a date share one
+    partition).
+
     The deduplicated survivors feed two writes, so they are persisted once
     (memory, spilling to disk) instead of re-reading and re-shuffling bronze
     for each output.
@@ -69,16 +73,16 @@ def write_silver(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, rates:
     frames = silver_frames(bronze, rates, rules, at)
     kept = frames.survivors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = lake.write(accepted(kept), SILVER_TABLE)
-        bad = lake.write(quarantined(kept, rules), QUARANTINE_TABLE)
+        good = lake.write(accepted(kept), SILVER_TABLE, partition_by=["txn_date"])
+        bad = lake.write(quarantined(kept, rules), QUARANTINE_TABLE, partition_by=["txn_date"])
     finally:
         kept.unpersist()
     return {"good_count": good, "bad_count": bad}
 
 
 def write_gold(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> dict:
-    """Build and write the merchant-day and daily KPI tables from silver."""
+    """Build and write the merchant-day and daily KPI tables from silver, partitioned by ``txn_date``."""
     at = F.lit(spark.sql("SELECT current_timestamp() AS t").first()["t"])
-    md = lake.write(metrics.merchant_daily(silver, at), MERCHANT_DAILY_TABLE)
-    kpi = lake.write(metrics.daily_kpis(silver, at), DAILY_KPI_TABLE, sort_within=["txn_date"])
+    md = lake.write(metrics.merchant_daily(silver, at), MERCHANT_DAILY_TABLE, partition_by=["txn_date"])
+    kpi = lake.write(metrics.daily_kpis(silver, at), DAILY_KPI_TABLE, partition_by=["txn_date"])
     return {"merchant_daily_rows": md, "daily_kpi_rows": kpi}

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,8 @@ class Lakehouse:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        # Log entries read once and then extended by this instance's own writes.
+        self._entries: list[tuple] | None = None
 
     # -- namespace -----------------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -75,23 +77,30 @@ class Lakehouse:
         return f"{self.root}/_write_log"
 
     def _log_frame(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no write has been logged yet
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return None
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def _latest(self, table: str):
-        log = self._log_frame()
-        if log is None:
+    def _log_entries(self) -> list[tuple]:
+        if self._entries is None:
+            log = self._log_frame()
+            self._entries = [] if log is None else [tuple(r) for r in log.collect()]
+        return self._entries
+
+    def _latest(self, table: str) -> dict | None:
+        rows = [r for r in self._log_entries() if r[0] == table]
+        if not rows:
             return None
-        return (log.where(F.col("table_name") == table)
-                .orderBy(F.col("version").desc()).limit(1).first())
+        return dict(zip(LOG_SCHEMA.fieldNames(), max(rows, key=lambda r: r[1])))
 
     def _append_log(self, table: str, version: int, operation: str, rows: int,
                     location: str, partition_by: list[str] | None, source_batch: str | None = None) -> None:
         entry = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
                   rows, location, ",".join(partition_by) if partition_by else None, source_batch)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_entries().append(entry[0])
 
     def applied(self, table: str, source_batch: str) -> bool:
         """Whether a write tagged ``source_batch`` was already logged for ``table``.
@@ -99,10 +108,7 @@ class Lakehouse:
         Incremental writers tag each write with their micro-batch, so a batch
         replayed after a restart is not applied twice.
         """
-        log = self._log_frame()
-        if log is None:
-            return False
-        return log.where((F.col("table_name") == table) & (F.col("source_batch") == source_batch)).limit(1).count() > 0
+        return any(r[0] == table and r[7] == source_batch for r in self._log_entries())
 
     def history(self, table: str, n: int = 5) -> DataFrame:
         """The latest ``n`` writes of ``table``, newest first."""
@@ -137,11 +143,12 @@ class Lakehouse:
         version = 0 if latest is None else latest["version"] + 1
         location = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = out.write.mode("errorifexists")
+        written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        rows = self._count(location)
+        rows = int(written.get["rows"])
         self._point(table, location, df.schema)
         self._append_log(table, version, operation, rows, location, partition_by, source_batch)
         return rows
