@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paylake.functions.parsing import parse_event_time
 from paylake.operators import cleaning
 from paylake.operators import quality
-from paylake.operators.quality import apply_rules
 from paylake.plans.inputs import Inputs
 from paylake.plans.layers import flag_records, silver_frames
 
@@ -78,6 +77,3 @@ def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     return silver_frames(inputs.bronze(), inputs.rates, inputs.rules).quarantine
 
-
-__all__ = ["cast_columns", "time_parts", "convert_currency", "standardize_strings", "clean_transactions",
-           "dq_flags", "deduplicate", "silver_transactions", "silver_quarantine", "apply_rules"]

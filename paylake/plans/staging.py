@@ -16,13 +16,38 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.session import shared_dir
 
 
-def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared folder and return a frame reading it back."""
+def stage(spark: SparkSession, df: DataFrame, label: str, area: "StagingArea | None" = None) -> DataFrame:
+    """Write ``df`` under the shared folder and return a frame reading it back.
+
+    With ``area`` the folder is recorded there, to be removed once the caller
+    no longer reads it.
+    """
     path = f"{shared_dir(spark).rstrip('/')}/staged/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
+    if area is not None:
+        area.paths.append(path)
     return spark.read.parquet(path)
 
 
+class StagingArea:
+    """The staged folders of one unit of work (for example one micro-batch).
+
+    ``clear()`` deletes exactly the folders this area's ``stage`` calls
+    created, after the work that reads them has finished.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def clear(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self.paths:
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(conf).delete(path, True)
+
+
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (one metadata call)."""
     jvm = spark.sparkContext._jvm

@@ -21,6 +21,7 @@ from paylake.operators.cleaning import Rates
 from paylake.operators.quality import Rule
 from paylake.plans.incremental import merge_silver, refresh_gold
 from paylake.plans.layers import flag_records
+from paylake.plans.staging import StagingArea
 from paylake.schema import BRONZE_TABLE, LANDING_SCHEMA
 from paylake.sources.catalog import Lakehouse
 from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, relative_path
@@ -97,9 +98,13 @@ def maintain_silver_and_gold(spark: SparkSession, lake: Lakehouse, landing_root:
         at = _batch_time(batch)
         key = f"{tag}:{batch_id}"
         bronze = batch.withColumn("_ingest_timestamp", at.cast("timestamp"))
-        dates = merge_silver(batch.sparkSession, lake, bronze, rates, rules, key, at)
-        if gold:
-            refresh_gold(batch.sparkSession, lake, dates, key, at)
+        area = StagingArea(batch.sparkSession)
+        try:
+            dates = merge_silver(batch.sparkSession, lake, bronze, rates, rules, key, at, area)
+            if gold:
+                refresh_gold(batch.sparkSession, lake, dates, key, at, area)
+        finally:
+            area.clear()
 
     _run(landing_stream(spark, landing_root, relative_to, max_files_per_trigger), checkpoint, handle)
 
