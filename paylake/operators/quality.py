@@ -71,11 +71,11 @@ def rules_from_table(catalogue: DataFrame) -> list[Rule]:
 
 def apply_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add one boolean flag per rule (in rule order) and ``_dq_passed``, their AND."""
-    flags = {r.name: r.check(df.schema) for r in rules}
+    flags = [r.check(df.schema) for r in rules]
     passed = F.lit(True)
-    for r in rules:
-        passed = passed & F.col(r.name)
-    return df.withColumns(flags).withColumn("_dq_passed", passed)
+    for flag in flags:
+        passed = passed & flag
+    return df.select("*", *[f.alias(r.name) for f, r in zip(flags, rules)], passed.alias("_dq_passed"))
 
 
 def failure_reason(rules: list[Rule]) -> Column:
