@@ -8,7 +8,9 @@ from paylake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="paylake-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="paylake-test-warehouse-")
+    session = build_session("local[4]", app_name="paylake-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paylake-test-ckpt-"))
     yield session
