@@ -1,9 +1,11 @@
 """Deduplication precedence and the accepted/quarantined split."""
 
-from paylake.operators.cleaning import Rates
-from paylake.operators.quality import DEFAULT_RULES
+from pyspark.sql import functions as F
+
+from paylake.operators.cleaning import Rates, clean_transactions
+from paylake.operators.quality import DEFAULT_RULES, apply_rules, deduplicate
 from paylake.plans.layers import silver_frames
-from tests.rows import bronze
+from tests.rows import BASE, bronze
 
 RATES = Rates.of({"EUR": "1.08"})
 
@@ -53,3 +55,23 @@ def test_layers_add_up(spark, sf001):
     assert s + q == dups <= b
     assert f.silver.select("transaction_id").distinct().count() == s
     assert f.quarantine.where("_quarantine_reason = ''").count() == 0
+
+
+def test_hot_id_is_reduced_before_the_shuffle(spark):
+    """A third of all rows share one transaction id; one survivor comes out, chosen by precedence."""
+    n = 60000
+    fixed = [F.lit(v).alias(c) for c, v in BASE.items() if c not in ("transaction_id", "_source_file", "amount")]
+    # Hot copies spread over batch folders 00-27; the copy with id 27 (batch_27) fails a rule.
+    rows = (spark.range(n).select("id", *fixed)
+            .withColumn("transaction_id", F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+                        .otherwise(F.concat(F.lit("T"), F.col("id").cast("string"))))
+            .withColumn("amount", F.when(F.col("id") == 27, F.lit("-1.00")).otherwise(F.lit("10.00")))
+            .withColumn("_source_file", F.format_string("landing/batch_%02d/f.csv", (F.col("id") % 30).cast("int")))
+            .drop("id").select(*BASE).repartition(6))
+    out = deduplicate(apply_rules(clean_transactions(rows, RATES), DEFAULT_RULES))
+    hot = out.where(F.col("transaction_id") == "HOT").collect()
+    assert len(hot) == 1 and hot[0]._source_file == "landing/batch_27/f.csv" and hot[0]._dq_passed
+    assert out.count() == n - n // 3 + 1
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
