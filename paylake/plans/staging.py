@@ -65,7 +65,7 @@ def spread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     so no extra shuffle is added at scale.
     """
     cores = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     if input_bytes(spark, path) < cores * split:
         return df.repartition(cores)
     return df
