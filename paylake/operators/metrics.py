@@ -163,7 +163,7 @@ def top_merchants(totals: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("total_usd").desc(), F.col("merchant_name").asc_nulls_last()]
     top = totals.orderBy(*order).limit(k)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-            .select("rank", "merchant_name", "total_usd", "total_txns"))
+            .select("rank", "merchant_name", "total_usd", "total_txns").orderBy("rank"))
 
 
 def period_totals(kpis: DataFrame) -> DataFrame:
