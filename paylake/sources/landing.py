@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylake.functions.text import batch_of_path
 from paylake.schema import LANDING_SCHEMA, RAW_COLUMNS
 
 # Writer and reader agree on RFC 4180 quoting and keep white space: the landing
@@ -116,3 +117,23 @@ def write_landing(df: DataFrame, root: str, batch_col: str = "landing_batch",
         .partitionBy(batch_col)
         .csv(root)
     )
+
+
+def list_landing(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
+    """List every file under ``root`` as (path, landing_batch, file_name, length, modified_at).
+
+    The same shape as a stored landing listing, so the inventory and audit
+    reports run on a live landing zone too.  Spark's ``binaryFile`` source
+    lists in parallel and, with only path, length and modification time
+    selected, never reads file contents.  Hidden files (``.crc`` checksums,
+    names starting with ``_`` or ``.``) are skipped by the file source itself.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length", "modificationTime"))
+    path = relative_path(spark, F.col("path"), relative_to) if relative_to is not None else F.col("path")
+    return files.select(
+        path.alias("path"), batch_of_path(path).alias("landing_batch"),
+        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("length").cast("long").alias("length"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    )

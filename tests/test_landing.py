@@ -55,3 +55,21 @@ def test_reordered_header_is_rejected(spark, scratch):
            ",".join(cols) + "\ncredit,US,USD,True,fuel,Shop,completed,2024-01-01 00:00:00,T1,U1,1.00\n")
     with pytest.raises(Exception):
         read_landing(spark, f"{scratch}/landing").collect()
+
+
+def test_listing_a_live_landing_zone(spark, scratch):
+    from paylake.operators.audit import landing_inventory
+    from paylake.sources.landing import list_landing
+
+    header = ",".join(RAW_COLUMNS) + "\n"
+    _write(f"{scratch}/landing/batch_00/part-1.csv", header + "1,credit,US,USD,True,f,S,completed,x,T1,U1\n")
+    _write(f"{scratch}/landing/batch_00/part-2.csv", header)
+    _write(f"{scratch}/landing/batch_01/part-3.csv", header)
+    _write(f"{scratch}/landing/batch_01/readme.txt", "notes")
+    listing = list_landing(spark, f"{scratch}/landing", relative_to=scratch)
+    assert listing.columns == ["path", "landing_batch", "file_name", "length", "modified_at"]
+    paths = sorted(r.path for r in listing.collect())
+    assert paths == ["landing/batch_00/part-1.csv", "landing/batch_00/part-2.csv", "landing/batch_01/part-3.csv",
+                     "landing/batch_01/readme.txt"]
+    inv = {r.landing_batch: (r.csv_files, r.csv_bytes) for r in landing_inventory(listing).collect()}
+    assert inv["batch_00"][0] == 2 and inv["batch_01"] == (1, len(header))
