@@ -4,7 +4,7 @@ Each table is a catalog view over a Parquet folder under the lakehouse root.  A
 full replace writes a *new* folder and then repoints the view in one catalog
 call, so a failed write leaves the previous contents readable and the table is
 never dropped first.  Every write appends one entry (version, time, operation,
-rows after the write) to the ``_write_log`` dataset, which survives drops and
+rows after the write) to the ``_write_log`` folder (one small JSON file per write), which survives drops and
 gives each table its history.
 
 Old version folders are kept for readers that are still scanning them;
@@ -14,6 +14,7 @@ reclaiming them is a retention decision left to the operator.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,19 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Rows grouped by the partition columns before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution size the write tasks: small
+    partitions are packed together (few files, no per-task sort over many
+    partitions) and a very large partition is split over several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -81,7 +95,8 @@ class Lakehouse:
         path = jvm.org.apache.hadoop.fs.Path(self.log_path)
         if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return None
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return (self.spark.read.schema(LOG_SCHEMA).option("timestampFormat", LOG_TIME_FORMAT)
+                .json(self.log_path))
 
     def _log_entries(self) -> list[tuple]:
         if self._entries is None:
@@ -97,10 +112,21 @@ class Lakehouse:
 
     def _append_log(self, table: str, version: int, operation: str, rows: int,
                     location: str, partition_by: list[str] | None, source_batch: str | None = None) -> None:
-        entry = [(table, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation,
-                  rows, location, ",".join(partition_by) if partition_by else None, source_batch)]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_entries().append(entry[0])
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = (table, version, now, operation, rows, location, ",".join(partition_by) if partition_by else None,
+                 source_batch)
+        record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
+        record["written_at"] = now.strftime("%Y-%m-%d %H:%M:%S.%f")
+        # One small file per entry, written by the driver through the file system
+        # API: the log is metadata and needs no Spark job.
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.log_path}/{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}.json")
+        out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        self._log_entries().append(entry)
 
     def applied(self, table: str, source_batch: str) -> bool:
         """Whether a write tagged ``source_batch`` was already logged for ``table``.
@@ -142,7 +168,8 @@ class Lakehouse:
         latest = self._latest(table)
         version = 0 if latest is None else latest["version"] + 1
         location = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
+        out = _rebalanced(df, partition_by)
+        out = out.sortWithinPartitions(*sort_within) if sort_within else out
         written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = out.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
@@ -180,7 +207,7 @@ class Lakehouse:
         if latest is None or not self.exists(table):
             return self.write(df, table, partition_by=partition_by, operation="merge", source_batch=source_batch)
         location = latest["location"]
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
         rows = self._count(location)
         self._append_log(table, latest["version"] + 1, "merge", rows, location, partition_by, source_batch)
