@@ -117,7 +117,7 @@ class Lakehouse:
                  source_batch)
         record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
         record["written_at"] = now.strftime("%Y-%m-%d %H:%M:%S.%f")
-        # One small file per entry, written by the driver through the file system
+        # One small file per entry, written by the Spark driver through the file system
         # API: the log is metadata and needs no Spark job.
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.log_path}/{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}.json")
