@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm.bpe import encode_texts
+from paylake.llm.decontamination import benchmark_overlaps
 from paylake.llm.language import identify_languages, train_on_documents
 from paylake.llm.minhash import near_duplicates
+from paylake.llm.quality import judge_quality
+from paylake.llm.secret_spans import find_secrets
+from paylake.llm.sharding import write_shards
 from paylake.llm.token_counts import count_tokens, single_spaces
 from paylake.session import shared_dir
 
@@ -60,3 +64,38 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     network = train_on_documents(docs, ~held_out)
     return identify_languages(docs.withColumn("held_out", held_out), network, keep=("doc_id", "held_out"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in any order of its passages."""
+    overlaps = benchmark_overlaps(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return overlaps.select(F.col("id").alias("doc_id"), "item_id", "item_words", "covered", "n_tiles")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, all spans, and a digest of those in known formats."""
+    found = find_secrets(_table(spark, tables_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        _hex_digest(joined(F.filter("spans", lambda s: s.kind != "guess"))).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), count("guess"))
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """All documents in random order in 16 shards whose record counts differ by one at most.
+
+    The shards are written to ``path``; without one, to a new folder in the shared folder.
+    """
+    path = path or f"{shared_dir(spark)}/shards-{uuid.uuid4().hex[:12]}"
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return write_shards(spark, _table(spark, tables_dir, "documents"), path).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and the verdict of risk-controlled cutoffs for every document."""
+    judged = judge_quality(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
