@@ -82,7 +82,7 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(total)
 
 
-def certified_cutoffs(scored: DataFrame, risk: float = 0.03, error: float = 0.05) -> DataFrame:
+def certified_cutoffs(spark: SparkSession, scored: DataFrame, risk: float = 0.03, error: float = 0.05) -> DataFrame:
     """The chosen cutoff of each ``stratum`` and ``rule``, where there is a certified one.
 
     ``scored`` has a row for each labelled document: stratum, good (boolean) and a score named after each rule.
@@ -91,14 +91,12 @@ def certified_cutoffs(scored: DataFrame, risk: float = 0.03, error: float = 0.05
     """
     tests = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (F.col(rule) > cutoff).alias("rejected"))
                                 for rule in RULES for cutoff in CUTOFFS)))
-    counted = (scored.where("good IS NOT NULL").select("stratum", "good", tests.alias("test")).select("stratum", "good", "test.*")
-               .groupBy("stratum", "rule", "cutoff").agg(
-                   F.count_if("good").cast("double").alias("n_good"), F.count_if(F.expr("good AND rejected")).cast("double").alias("lost"),
-                   F.count_if(~F.col("good")).alias("n_bad"), F.count_if(F.expr("NOT good AND rejected")).alias("caught")))
-    n_tests = counted.agg(F.count("*").alias("n_tests"))
+    counted = stage(spark, scored.where("good IS NOT NULL").select("stratum", "good", tests.alias("test")).select("stratum", "good", "test.*")
+                    .groupBy("stratum", "rule", "cutoff").agg(
+                        F.count_if("good").cast("double").alias("n_good"), F.count_if(F.expr("good AND rejected")).cast("double").alias("lost"),
+                        F.count_if(~F.col("good")).alias("n_bad"), F.count_if(F.expr("NOT good AND rejected")).alias("caught")), "cutoff-tests")
     chance = binomial_at_most(F.col("lost"), F.col("n_good"), risk / len(RULES))
-    certified = (counted.withColumn("chance", chance).join(F.broadcast(n_tests))  # one row
-                 .where((F.col("chance") <= error / F.col("n_tests")) & (F.col("caught") > 0)))
+    certified = counted.where((chance <= error / max(counted.count(), 1)) & (F.col("caught") > 0))
     best = Window.partitionBy("stratum", "rule").orderBy(F.desc(F.col("caught") / F.col("n_bad") - F.col("lost") / F.col("n_good")), F.desc("cutoff"))
     return certified.withColumn("place", F.row_number().over(best)).where("place = 1").select("stratum", "rule", "cutoff")
 
@@ -119,7 +117,7 @@ def judge_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: s
     scored = counts.withColumns({rule: F.expr(f"try_divide({score.replace(' / ', ', ')})") for rule, score in RULES.items()})
     scored = scored.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     known = labels.groupBy(F.col(id).alias("id")).agg((F.min("quality") == 1).alias("good"))
-    cutoffs = certified_cutoffs(scored.where(~F.col("base_failed")).join(known, "id"), risk, error)
+    cutoffs = certified_cutoffs(spark, scored.where(~F.col("base_failed")).join(known, "id"), risk, error)
     cutoffs = stage(spark, cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
     exceeds = F.lit(False)
     for rule in RULES:
