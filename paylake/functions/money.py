@@ -19,10 +19,11 @@ def money(col: Column | str) -> Column:
     """A double or decimal amount as exact fixed point.
 
     A double converts through its shortest decimal text, so an amount that was
-    written with a few decimals comes back exactly.
+    written with a few decimals comes back exactly.  NULL beyond 18 digits before
+    the point.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def round_money(col: Column, scale: int = 2) -> Column:

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paylake.functions.money import MONEY
-
 # A plain decimal number: optional surrounding white space, an optional sign,
 # digits, and an optional decimal point followed by a fraction.
 AMOUNT_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
@@ -32,12 +30,12 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_amount(text: Column | str) -> Column:
-    """Amount text as exact fixed point; NULL unless it is a plain decimal number.
+    """The number an amount's text writes, of any length; NULL unless it is a plain decimal number.
 
     Thousands separators, ``NaN``, exponents, words and empty text give NULL.
     """
     t = _col(text)
-    return F.when(t.rlike(AMOUNT_PATTERN), F.btrim(t, F.lit(WHITESPACE)).try_cast(MONEY))
+    return F.when(t.rlike(AMOUNT_PATTERN), F.btrim(t, F.lit(WHITESPACE)).try_cast("double"))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators import metrics
 from paylake.plans.inputs import validated
+from paylake.plans.refresh import lakehouse_for
+from paylake.schema import DAILY_KPI_COLUMNS, DAILY_KPI_TABLE, MERCHANT_DAILY_COLUMNS, MERCHANT_DAILY_TABLE
 
 
 def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
@@ -13,8 +15,10 @@ def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataF
 
 
 def merchant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merchant-day gold rows."""
-    return metrics.merchant_daily(_silver(spark, tables_dir))
+    """Write the merchant-day gold table and return its rows."""
+    lake = lakehouse_for(spark, tables_dir)
+    lake.write(metrics.merchant_daily(_silver(spark, tables_dir)), MERCHANT_DAILY_TABLE, partition_by=["txn_date"])
+    return lake.read(MERCHANT_DAILY_TABLE).select(*MERCHANT_DAILY_COLUMNS)
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,8 +42,10 @@ def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily KPI gold rows, one per date, sorted by date."""
-    return metrics.daily_kpis(_silver(spark, tables_dir))
+    """Write the daily KPI gold table and return its rows, one per date, sorted by date."""
+    lake = lakehouse_for(spark, tables_dir)
+    lake.write(metrics.daily_kpis(_silver(spark, tables_dir)), DAILY_KPI_TABLE, partition_by=["txn_date"])
+    return lake.read(DAILY_KPI_TABLE).select(*DAILY_KPI_COLUMNS).orderBy("txn_date")
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

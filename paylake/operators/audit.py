@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from paylake.functions.money import pct
 from paylake.functions.parsing import parse_event_time, utc_date
 from paylake.functions.text import batch_of_path, strip_spaces, strip_whitespace
-from paylake.operators.joins import bounded_broadcast
 from paylake.operators.quality import Rule
 from paylake.schema import RAW_COLUMNS
 
@@ -178,7 +177,7 @@ def merchant_directory_check(silver: DataFrame, merchants: DataFrame) -> DataFra
     pairs = silver.groupBy("merchant_name", "merchant_category").agg(F.count(F.lit(1)).alias("rows"))
     directory = merchants.select(F.col("merchant_name").alias("__dir_name"),
                                  F.col("merchant_category").alias("directory_category"))
-    joined = pairs.join(bounded_broadcast(directory), F.col("merchant_name") == F.col("__dir_name"), "left")
+    joined = pairs.join(directory, F.col("merchant_name") == F.col("__dir_name"), "left")
     issue = (F.when(F.col("__dir_name").isNull(), F.lit("unknown_merchant"))
              .when(F.col("merchant_category").isNull(), F.lit("missing_category"))
              .when(F.col("merchant_category") != F.col("directory_category"), F.lit("category_mismatch")))
@@ -198,7 +197,7 @@ def merchant_name_resolution(landed: DataFrame, merchants: DataFrame) -> DataFra
                 .withColumn("__key", name_key("merchant_name")))
     directory = merchants.select(F.col("merchant_name").alias("directory_name"),
                                  name_key("merchant_name").alias("__key"))
-    return (variants.join(bounded_broadcast(directory), "__key", "left")
+    return (variants.join(directory, "__key", "left")
             .select("merchant_name", "rows", "directory_name"))
 
 
@@ -250,7 +249,7 @@ def merchant_category_drift(silver: DataFrame, merchants: DataFrame) -> DataFram
     from paylake.operators.reports import week_start
 
     directory = merchants.select("merchant_name", F.col("merchant_category").alias("__dir_category"))
-    joined = silver.join(bounded_broadcast(directory), "merchant_name")
+    joined = silver.join(directory, "merchant_name")
     drifted = ~F.coalesce(F.col("merchant_category") == F.col("__dir_category"), F.lit(False))
     return (joined.withColumn("week_start", week_start())
             .groupBy("merchant_name", "week_start")

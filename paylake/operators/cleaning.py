@@ -18,8 +18,6 @@ from paylake.functions.text import strip_spaces
 from paylake.schema import SILVER_COLUMNS
 
 RATE_TYPE = "decimal(9,4)"
-# Above this many currencies the rate table is joined instead of inlined.
-MAX_INLINE_RATES = 1000
 
 
 def cast_columns(df: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def cast_columns(df: DataFrame) -> DataFrame:
     see it.  The raw ``timestamp`` column stays until the cleaning step drops it.
     """
     return df.withColumns({
-        "amount": parse_amount("amount").cast("double"),
+        "amount": parse_amount("amount"),
         "is_online": parse_flag("is_online"),
         "txn_timestamp": parse_event_time("timestamp"),
     })
@@ -42,28 +40,35 @@ def with_time_parts(df: DataFrame, ts: str = "txn_timestamp") -> DataFrame:
 
 @dataclass(frozen=True)
 class Rates:
-    """US-dollar rates per currency code, as an inline map or a table to join."""
+    """US-dollar rates per currency code, put into the plan as a literal map (no join, no shuffle)."""
 
-    inline: dict[str, Decimal] | None
-    table: DataFrame | None
+    inline: dict[str, Decimal]
 
     @classmethod
-    def from_table(cls, fx_rates: DataFrame, max_inline: int = MAX_INLINE_RATES) -> "Rates":
-        """Rates from a (currency, usd_per_unit) table.
-
-        A rate table is a small dimension; when it holds at most ``max_inline``
-        codes it is inlined into the plan as a literal map (no join, no shuffle),
-        otherwise it is joined.
-        """
-        rates = fx_rates.select(F.col("currency"), F.col("usd_per_unit").cast(RATE_TYPE).alias("usd_per_unit"))
-        bounded = rates.limit(max_inline + 1).collect()
-        if len(bounded) <= max_inline:
-            return cls(inline={r["currency"]: r["usd_per_unit"] for r in bounded}, table=None)
-        return cls(inline=None, table=rates)
+    def from_table(cls, fx_rates: DataFrame) -> "Rates":
+        """Rates from a (currency, usd_per_unit) table, which has a row for each currency in use."""
+        rows = fx_rates.select("currency", F.col("usd_per_unit").cast(RATE_TYPE).alias("usd_per_unit")).collect()
+        return cls({r["currency"]: r["usd_per_unit"] for r in rows})
 
     @classmethod
     def of(cls, mapping: dict[str, str | Decimal]) -> "Rates":
-        return cls(inline={k: Decimal(str(v)) for k, v in mapping.items()}, table=None)
+        return cls({k: Decimal(str(v)) for k, v in mapping.items()})
+
+    def rate(self, currency: Column) -> Column:
+        """The rate of a currency code, NULL for codes without one."""
+        if not self.inline:
+            return F.lit(None).cast(RATE_TYPE)
+        pairs = [part for code, rate in sorted(self.inline.items()) for part in (F.lit(code), F.lit(rate).cast(RATE_TYPE))]
+        return F.try_element_at(F.create_map(*pairs), currency)
+
+
+def to_usd(amount: Column, rate: Column) -> Column:
+    """``amount`` times ``rate``, rounded half away from zero to cents; ``amount`` itself without a rate.
+
+    The product is exact (fixed point).  Amounts beyond fixed point have no cents as doubles and multiply as such.
+    """
+    converted = F.coalesce(F.round(money(amount) * rate, 2).cast("double"), F.round(amount.cast("double") * rate.cast("double"), 2))
+    return F.when(rate.isNotNull(), converted).otherwise(amount.cast("double"))
 
 
 def convert_currency(df: DataFrame, rates: Rates, amount: str = "amount",
@@ -72,25 +77,9 @@ def convert_currency(df: DataFrame, rates: Rates, amount: str = "amount",
 
     The currency must match a rate code exactly (case and spaces count).  Any
     other code, including USD and NULL, passes the amount through unrounded.
-    The product is exact (fixed point); a NULL amount gives NULL.
+    A NULL amount gives NULL.
     """
-    exact = money(amount)
-    if rates.inline is not None:
-        if rates.inline:
-            pairs = []
-            for code, rate in sorted(rates.inline.items()):
-                pairs += [F.lit(code), F.lit(rate).cast(RATE_TYPE)]
-            rate_col = F.try_element_at(F.create_map(*pairs), F.col(currency))
-        else:
-            rate_col = F.lit(None).cast(RATE_TYPE)
-        return df.withColumn(out, _apply_rate(exact, rate_col))
-    table = rates.table.select(F.col("currency").alias("__rate_code"), F.col("usd_per_unit").alias("__rate"))
-    joined = df.join(table, F.col(currency) == F.col("__rate_code"), "left")
-    return joined.withColumn(out, _apply_rate(exact, F.col("__rate"))).drop("__rate_code", "__rate")
-
-
-def _apply_rate(exact: Column, rate: Column) -> Column:
-    return F.when(rate.isNotNull(), F.round(exact * rate, 2)).otherwise(exact).cast("double")
+    return df.withColumn(out, to_usd(F.col(amount), rates.rate(F.col(currency))))
 
 
 # Standardisation spec: column -> case mapping applied after trimming spaces.
@@ -129,7 +118,7 @@ def clean_transactions(bronze: DataFrame, rates: Rates, run_at: Column | None =
     stamp = run_at if run_at is not None else F.current_timestamp()
     typed = bronze.select(
         *[c for c in bronze.columns if c not in ("amount", "is_online")],
-        parse_amount("amount").cast("double").alias("amount"),
+        parse_amount("amount").alias("amount"),
         parse_flag("is_online").alias("is_online"),
         parse_event_time("timestamp").alias("txn_timestamp"),
     )
@@ -141,22 +130,7 @@ def clean_transactions(bronze: DataFrame, rates: Rates, run_at: Column | None =
         **std,
         "txn_date": utc_date("txn_timestamp"),
         "txn_hour": utc_hour("txn_timestamp"),
-        "amount_usd": _amount_usd(rates),
+        "amount_usd": to_usd(F.col("amount"), rates.rate(F.col("currency"))),
         "_silver_timestamp": stamp.cast("timestamp"),
     }
-    if rates.inline is None:
-        return typed.transform(convert_currency, rates).select(
-            *[exprs[c].alias(c) if c in exprs and c != "amount_usd" else F.col(c) for c in SILVER_COLUMNS])
     return typed.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in SILVER_COLUMNS])
-
-
-def _amount_usd(rates: Rates) -> Column:
-    exact = money("amount")
-    if rates.inline is None:
-        return F.col("amount_usd")
-    if not rates.inline:
-        return _apply_rate(exact, F.lit(None).cast(RATE_TYPE))
-    pairs = []
-    for code, rate in sorted(rates.inline.items()):
-        pairs += [F.lit(code), F.lit(rate).cast(RATE_TYPE)]
-    return _apply_rate(exact, F.try_element_at(F.create_map(*pairs), F.col("currency")))

@@ -15,12 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylake.functions.money import money
 from paylake.schema import SILVER_COLUMNS
 
 CHECK_KINDS = ("greater_than", "less_than", "not_null", "one_of")
-# A rule catalogue is metadata: a few dozen rules at most.
-MAX_RULES = 1000
 
 
 @dataclass(frozen=True)
@@ -37,8 +34,7 @@ class Rule:
         numeric = isinstance(schema[self.target].dataType, T.NumericType)
         if self.kind in ("greater_than", "less_than"):
             bound = F.lit(Decimal(self.arg)) if numeric else F.lit(self.arg)
-            value = money(col) if numeric else col
-            test = value > bound if self.kind == "greater_than" else value < bound
+            test = col > bound if self.kind == "greater_than" else col < bound
         elif self.kind == "not_null":
             test = col.isNotNull()
         elif self.kind == "one_of":
@@ -62,9 +58,7 @@ DEFAULT_RULES = [
 
 def rules_from_table(catalogue: DataFrame) -> list[Rule]:
     """Read the rule catalogue (rule_order, rule_name, target_column, check_kind, check_arg)."""
-    rows = catalogue.orderBy("rule_order").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule catalogue holds more than {MAX_RULES} rules")
+    rows = catalogue.orderBy("rule_order").collect()
     return [Rule(int(r["rule_order"]), r["rule_name"], r["target_column"], r["check_kind"], r["check_arg"])
             for r in rows]
 

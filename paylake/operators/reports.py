@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.money import exact_mean, exact_ratio, money, pct, round_to_double
-from paylake.operators.joins import bounded_broadcast
 
 COMPLETED = "completed"
 FAILED = "failed"
@@ -175,16 +174,15 @@ def merchant_amount_profile(silver: DataFrame) -> DataFrame:
 def amount_spike_detection(silver: DataFrame, min_n: int = 30, threshold: float = 3.0) -> DataFrame:
     """Silver rows whose log-amount z-score within their merchant exceeds ``threshold``.
 
-    The per-merchant profile has one row per merchant; it is broadcast when it
-    is within the size bound, otherwise the join shuffles and adaptive
-    execution splits the hot merchant's partition.
+    Rows without a merchant name are one merchant.  The profile has one row per
+    merchant, which Spark broadcasts while it is small.
     """
     profile = (merchant_amount_profile(silver)
                .where((F.col("n") >= min_n) & (F.col("log_std") > 0))
-               .select("merchant_name", "log_mean", "log_std"))
+               .select(F.col("merchant_name").alias("profiled"), "log_mean", "log_std"))
     z = (F.ln(F.col("amount_usd")) - F.col("log_mean")) / F.col("log_std")
     return (silver.select("transaction_id", "merchant_name", "amount_usd")
-            .join(bounded_broadcast(profile), "merchant_name")
+            .join(profile, F.col("merchant_name").eqNullSafe(F.col("profiled")))
             .withColumn("z_score", z)
             .where(F.col("z_score") > threshold)
             .select("transaction_id", "merchant_name", "amount_usd", "z_score"))

@@ -1,8 +1,8 @@
 """Approximate distinct counts and percentiles with stated error bounds.
 
-Sketches keep a fixed-size state per group (HyperLogLog++ registers, a
+Sketches keep a fixed-size state per group (a theta sketch, a
 quantile summary), merge map-side, and so scale to any number of rows per
-group.  Small groups, where an estimate is most visible, are counted exactly.
+group.  Small groups are counted exactly.
 """
 
 from __future__ import annotations
@@ -10,43 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.operators.joins import bounded_broadcast
-
-# HyperLogLog++ relative standard deviation: 1% (2^14 registers per group), so
-# a 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly.  Estimates are
-# within a few percent, so every group with a true count of 100 or fewer is
-# below it.
-EXACT_BELOW = 150
+# Theta sketches of 2^14 entries: exact up to that many distinct values in a
+# group, then within 2.4% (three standard deviations).
+SKETCH_SIZE = 14
 # Quantile summary accuracy: rank error at most n / PERCENTILE_ACCURACY.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, keys: list[str], col: str, out: str,
-                    rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct ``col`` per ``keys`` group; exact for small groups.
-
-    A group with at most ``exact_below`` rows cannot hold more distinct values
-    than that, so it is counted exactly (a (key, value) pre-aggregation).
-    Only the larger groups, at most rows / ``exact_below`` of them, carry a
-    HyperLogLog++ sketch; any whose estimate is still at most ``exact_below``
-    is recounted exactly.  NULL grouping keys are matched null-safely.
-    """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    large_keys = sizes.where(F.col("__rows") > exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-    large_keys = bounded_broadcast(large_keys)
-    cond = [df[k].eqNullSafe(F.col(f"__k_{k}")) for k in keys]
-    in_large = df.join(large_keys, cond, "left_semi")
-    in_small = df.join(large_keys, cond, "left_anti")
-    exact_small = in_small.groupBy(*keys).agg(F.count_distinct(col).alias(out))
-    est = in_large.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    low = est.where(F.col("__est") <= exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-    recount = (in_large.join(bounded_broadcast(low), cond, "left_semi")
-               .groupBy(*keys).agg(F.count_distinct(col).alias(out)))
-    high = est.where(F.col("__est") > exact_below).select(*keys, F.col("__est").alias(out))
-    return (exact_small.unionByName(recount).unionByName(high)
-            .select(*keys, F.col(out).cast("long").alias(out)))
+def approx_distinct(df: DataFrame, keys: list[str], col: str, out: str) -> DataFrame:
+    """Estimated distinct ``col`` per ``keys`` group, in one aggregate with a partial step."""
+    known = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(known, SKETCH_SIZE)).cast("long").alias(out))
 
 
 def approx_daily_active_users(silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from paylake.operators.cleaning import Rates
 from paylake.operators.quality import Rule, rules_from_table
 from paylake.sources.landing import landed_bronze
-from paylake.plans.staging import spread, stage
+from paylake.plans.staging import stage
 from paylake.sources.tables import read_input, table_path
 
 
@@ -30,11 +30,8 @@ class Inputs:
 
     @property
     def landed(self) -> DataFrame:
-        """One row per data line of a landed CSV file, with its batch and file.
-
-        Spread over all cores when the stored file is too small to split.
-        """
-        return spread(self.spark, self.landed_scan, table_path(self.tables_dir, "txn_landing"))
+        """One row per data line of a landed CSV file, with its batch and file."""
+        return self.landed_scan
 
     @property
     def landing_files(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import metrics
+from paylake.operators.audit import quarantine_breakdown
 from paylake.operators.cleaning import Rates, clean_transactions
 from paylake.operators.quality import Rule, accepted, apply_rules, deduplicate, quarantined
 from paylake.schema import (BRONZE_TABLE, DAILY_KPI_TABLE, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE,
@@ -59,7 +60,7 @@ def build_bronze(spark: SparkSession, lake: Lakehouse, landing_root: str,
 
 def write_silver(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, rates: Rates,
                  rules: list[Rule]) -> dict:
-    """Validate bronze into the silver and quarantine tables; returns split counts.
+    """Validate bronze into the silver and quarantine tables; returns split counts and rejected rows by reason.
 
     Both tables are partitioned by ``txn_date``, the layout incremental merges
     rewrite partition by partition (quarantine rows without a date share one
@@ -77,7 +78,8 @@ def write_silver(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, rates:
         bad = lake.write(quarantined(kept, rules), QUARANTINE_TABLE, partition_by=["txn_date"])
     finally:
         kept.unpersist()
-    return {"good_count": good, "bad_count": bad}
+    reasons = quarantine_breakdown(lake.read(QUARANTINE_TABLE)).collect()  # one row for each set of failed rules
+    return {"good_count": good, "bad_count": bad, "reasons": {r[0]: r[1] for r in reasons}}
 
 
 def write_gold(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 
@@ -21,7 +22,9 @@ log = logging.getLogger(__name__)
 
 def lakehouse_for(spark: SparkSession, tables_dir: str, database: str | None = None) -> Lakehouse:
     """The lakehouse namespace of one input folder, stored under the session's warehouse."""
-    name = database or "paylake_" + re.sub(r"\W", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1]).lower()
+    folder = tables_dir.rstrip("/")
+    name = database or (f"paylake_{re.sub(r'[^0-9a-zA-Z]', '_', folder.rsplit('/', 1)[-1]).lower()}"
+                        f"_{hashlib.sha256(folder.encode()).hexdigest()[:8]}")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     lake = Lakehouse(spark, name, f"{warehouse}/{name}.lake")
     lake.ensure_namespace()

@@ -1,4 +1,4 @@
-"""Staging intermediate results in the cluster's shared folder, and spreading tiny inputs.
+"""Staging intermediate results in the cluster's shared folder.
 
 A frame that feeds several outputs of one job is written once as Parquet under
 the session's shared checkpoint folder and read back: the lineage is cut (a
@@ -46,26 +46,3 @@ class StagingArea:
         while self.paths:
             path = jvm.org.apache.hadoop.fs.Path(self.paths.pop())
             path.getFileSystem(conf).delete(path, True)
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (one metadata call)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Round-robin a small input over all cores.
-
-    An input smaller than one split per core may be a single unsplittable
-    file that one task would parse alone; it is spread over the cluster's
-    cores.  Larger inputs already scan in parallel and are left as they are,
-    so no extra shuffle is added at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    if input_bytes(spark, path) < cores * split:
-        return df.repartition(cores)
-    return df

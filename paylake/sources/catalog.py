@@ -30,6 +30,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("location", T.StringType(), False),
     T.StructField("partition_by", T.StringType(), True),
     T.StructField("source_batch", T.StringType(), True),
+    T.StructField("row_schema", T.StringType(), True),
 ])
 
 
@@ -69,7 +70,14 @@ class Lakehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        """Whether the table can be read; one that an earlier process wrote is put back into the catalog."""
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return True
+        latest = self._latest(table)
+        if latest is None or latest["operation"] == "drop":
+            return False
+        self._point(table, latest["location"], T.StructType.fromJson(json.loads(latest["row_schema"])))
+        return True
 
     def drop(self, table: str) -> None:
         """Remove the table from the catalog; a missing table is fine.
@@ -81,8 +89,12 @@ class Lakehouse:
         kind = self.spark.catalog.getTable(f"{self.database}.{table}").tableType
         verb = "VIEW" if kind in ("VIEW", "TEMPORARY") else "TABLE"
         self.spark.sql(f"DROP {verb} IF EXISTS {self.qualified(table)}")
+        latest = self._latest(table)
+        if latest is not None:
+            self._append_log(table, latest["version"], "drop", 0, latest["location"], None)
 
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.qualified(table))
 
     # -- write log -----------------------------------------------------------------
@@ -108,13 +120,16 @@ class Lakehouse:
         rows = [r for r in self._log_entries() if r[0] == table]
         if not rows:
             return None
-        return dict(zip(LOG_SCHEMA.fieldNames(), max(rows, key=lambda r: r[1])))
+        return dict(zip(LOG_SCHEMA.fieldNames(), max(rows, key=lambda r: (r[1], r[2]))))
 
     def _append_log(self, table: str, version: int, operation: str, rows: int,
-                    location: str, partition_by: list[str] | None, source_batch: str | None = None) -> None:
+                    location: str, partition_by: list[str] | None, source_batch: str | None = None,
+                    schema: T.StructType | None = None) -> None:
+        """Log a write; without ``schema`` the table keeps the one it has."""
+        row_schema = schema.json() if schema is not None else self._latest(table)["row_schema"]
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = (table, version, now, operation, rows, location, ",".join(partition_by) if partition_by else None,
-                 source_batch)
+                 source_batch, row_schema)
         record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
         record["written_at"] = now.strftime("%Y-%m-%d %H:%M:%S.%f")
         # One small file per entry, written by the Spark driver through the file system
@@ -141,7 +156,7 @@ class Lakehouse:
         log = self._log_frame()
         if log is None:
             log = self.spark.createDataFrame([], LOG_SCHEMA)
-        return (log.where(F.col("table_name") == table)
+        return (log.where((F.col("table_name") == table) & (F.col("operation") != "drop"))
                 .select("table_name", "version", "written_at", "operation", "num_output_rows")
                 .orderBy(F.col("version").desc()).limit(n))
 
@@ -176,8 +191,12 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         rows = int(written.get["rows"])
+        if partition_by and not rows:
+            # No partition was written, so nothing holds the columns: leave an empty file that does.
+            default = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
+            df.limit(0).drop(*partition_by).write.parquet(f"{location}/{default}")
         self._point(table, location, df.schema)
-        self._append_log(table, version, operation, rows, location, partition_by, source_batch)
+        self._append_log(table, version, operation, rows, location, partition_by, source_batch, df.schema)
         return rows
 
     def append(self, df: DataFrame, table: str) -> int:
@@ -233,5 +252,5 @@ class Lakehouse:
         if latest is None or not self.exists(table):
             self._point(table, location, df.schema)
         if not self.applied(table, source_batch):
-            self._append_log(table, version, "append", rows, location, None, source_batch)
+            self._append_log(table, version, "append", rows, location, None, source_batch, df.schema)
         return rows

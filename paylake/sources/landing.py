@@ -66,6 +66,14 @@ def relative_path(spark: SparkSession, path: Column, root: str) -> Column:
     return out
 
 
+def source_file(spark: SparkSession, relative_to: str | None) -> Column:
+    """The path of the file a row was read from, as it is written on disk (Spark reports it URI-encoded)."""
+    path = F.col("_metadata.file_path")
+    if relative_to is not None:
+        path = relative_path(spark, path, relative_to)
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
                  schema: T.StructType = LANDING_SCHEMA, ingest_at: Column | None = None) -> DataFrame:
     """Read every CSV file under ``root`` (any depth) as all-text bronze rows.
@@ -87,13 +95,10 @@ def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
         .option("mode", "PERMISSIVE")
     )
     df = reader.csv(root)
-    path = F.col("_metadata.file_path")
-    if relative_to is not None:
-        path = relative_path(spark, path, relative_to)
     # Unquoted empty fields carry no text at all: NULL.
     fields = [F.when(F.col(c) != _NULL_SENTINEL, F.col(c)).alias(c) for c in schema.fieldNames()]
     stamp = ingest_at if ingest_at is not None else F.current_timestamp()
-    return df.select(*fields, stamp.cast("timestamp").alias("_ingest_timestamp"), path.alias("_source_file"))
+    return df.select(*fields, stamp.cast("timestamp").alias("_ingest_timestamp"), source_file(spark, relative_to).alias("_source_file"))
 
 
 def write_landing(df: DataFrame, root: str, batch_col: str = "landing_batch",

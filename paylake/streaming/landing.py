@@ -24,7 +24,7 @@ from paylake.plans.layers import flag_records
 from paylake.plans.staging import StagingArea
 from paylake.schema import BRONZE_TABLE, LANDING_SCHEMA
 from paylake.sources.catalog import Lakehouse
-from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, relative_path
+from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, source_file
 
 MONITOR_TABLE = "landing_quality_monitor"
 
@@ -47,11 +47,8 @@ def landing_stream(spark: SparkSession, landing_root: str, relative_to: str | No
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .option("maxFileAge", "36500d")
            .csv(landing_root))
-    path = F.col("_metadata.file_path")
-    if relative_to is not None:
-        path = relative_path(spark, path, relative_to)
     fields = [F.when(F.col(c) != _NULL_SENTINEL, F.col(c)).alias(c) for c in LANDING_SCHEMA.fieldNames()]
-    return raw.select(*fields, path.alias("_source_file"))
+    return raw.select(*fields, source_file(spark, relative_to).alias("_source_file"))
 
 
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
