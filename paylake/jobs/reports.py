@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import audit, faults, metrics, reports, sketches, windows
-from paylake.plans.inputs import Inputs, validated
+from paylake.plans.inputs import Inputs, outcomes, validated
 
 
 def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
@@ -26,14 +26,14 @@ def quarantine_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_split_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted vs quarantined counts and their split after dedup."""
-    _, _, f = validated(spark, tables_dir, staged=True)
-    return audit.dq_split_stats(f.silver, f.quarantine)
+    _, silver, quarantine = outcomes(spark, tables_dir)
+    return audit.dq_split_stats(silver, quarantine)
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze, silver and quarantine counts and the pass rate against bronze."""
-    _, bronze, f = validated(spark, tables_dir, staged=True)
-    return audit.layer_reconciliation(bronze, f.silver, f.quarantine)
+    bronze, silver, quarantine = outcomes(spark, tables_dir)
+    return audit.layer_reconciliation(bronze, silver, quarantine)
 
 
 def rule_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def quarantine_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bronze row per source file: accepted, quarantined or removed as duplicate."""
-    _, bronze, f = validated(spark, tables_dir, staged=True)
-    return audit.source_file_reconciliation(bronze, f.silver, f.quarantine)
+    bronze, silver, quarantine = outcomes(spark, tables_dir)
+    return audit.source_file_reconciliation(bronze, silver, quarantine)
 
 
 def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass rate per landing batch."""
-    _, bronze, f = validated(spark, tables_dir, staged=True)
-    return audit.batch_quality_trend(bronze, f.silver, f.quarantine)
+    bronze, silver, quarantine = outcomes(spark, tables_dir)
+    return audit.batch_quality_trend(bronze, silver, quarantine)
 
 
 def ingest_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:

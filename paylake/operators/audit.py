@@ -69,8 +69,8 @@ def rule_failure_counts(quarantine: DataFrame, rules: list[Rule]) -> DataFrame:
     single row into one row per rule.
     """
     counts = quarantine.agg(*[F.count_if(~F.col(r.name)).alias(f"__f{i}") for i, r in enumerate(rules)])
-    args = ", ".join(f"CAST({r.order} AS BIGINT), '{r.name}', __f{i}" for i, r in enumerate(rules))
-    return counts.selectExpr(f"stack({len(rules)}, {args}) AS (rule_order, rule_name, failed_rows)")
+    parts = [part for i, r in enumerate(rules) for part in (F.lit(r.order).cast("long"), F.lit(r.name), F.col(f"__f{i}"))]
+    return counts.select(F.stack(F.lit(len(rules)), *parts).alias("rule_order", "rule_name", "failed_rows"))
 
 
 def quarantine_by_batch(quarantine: DataFrame) -> DataFrame:
@@ -104,12 +104,12 @@ def batch_quality_trend(bronze: DataFrame, silver: DataFrame, quarantine: DataFr
 def duplicate_deliveries(landed: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: copies, files, distinct versions, first/last file."""
     version = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    return (landed.where(F.col("transaction_id").isNotNull())
+    repeated = landed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("transaction_id")
+    return (landed.join(repeated, "transaction_id", "left_semi")
             .groupBy("transaction_id")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("landing_file").alias("files"),
                  F.count_distinct(version).alias("versions"), F.min("landing_file").alias("first_file"),
-                 F.max("landing_file").alias("last_file"))
-            .where(F.col("deliveries") > 1))
+                 F.max("landing_file").alias("last_file")))
 
 
 def status_corrections(landed: DataFrame, silver: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def top_category(silver: DataFrame, ties: str = "first") -> DataFrame:
 def daily_kpis(silver: DataFrame, run_at: Column | None = None, ties: str = "first") -> DataFrame:
     """Daily metrics with the top category: one row per date, sorted by date.
 
-    One pass over silver: a ``rollup(txn_date, merchant_category)`` aggregate
+    One pass over silver: grouping sets by (txn_date, merchant_category) and by txn_date
     yields the per-date metrics and the per-(date, category) spend together,
     and a window over each date's few rows picks the top category (greatest
     exact spend, then the smallest name, NULL last).  ``ties='all'`` joins
@@ -125,7 +125,8 @@ def daily_kpis(silver: DataFrame, run_at: Column | None = None, ties: str = "fir
                 .withColumn("_gold_updated_at", _stamp(run_at)).orderBy("txn_date"))
     m = money("amount_usd")
     n = F.count(F.lit(1))
-    r = (_dated(silver).rollup("txn_date", "merchant_category").agg(
+    sets = [["txn_date", "merchant_category"], ["txn_date"]]
+    r = _dated(silver).groupingSets(sets, "txn_date", "merchant_category").agg(
         round_to_double(F.coalesce(F.sum(F.when(F.col("status") == COMPLETED, m)), F.lit(0))).alias(
             "daily_revenue_usd"),
         n.alias("total_transactions"),
@@ -134,9 +135,8 @@ def daily_kpis(silver: DataFrame, run_at: Column | None = None, ties: str = "fir
         pct(F.count_if(F.col("status") == FAILED), n, 2).alias("failed_txn_rate_pct"),
         pct(F.count_if(F.col("is_online")), n, 1).alias("online_share_pct"),
         F.sum(m).alias("__spend"),
-        F.grouping("txn_date").alias("__gd"),
         F.grouping("merchant_category").alias("__gc"),
-    ).where(F.col("__gd") == 0))
+    )
     w = Window.partitionBy("txn_date").orderBy(F.col("__gc").asc(), F.col("__spend").desc(),
                                                F.col("merchant_category").asc_nulls_last())
     top = F.first(F.col("merchant_category")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -9,7 +9,7 @@ pre-aggregation on (key, user) first, which spreads a hot key over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.money import exact_mean, exact_ratio, money, pct, round_to_double
@@ -191,13 +191,24 @@ def amount_spike_detection(silver: DataFrame, min_n: int = 30, threshold: float
 def merchant_amount_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median and 95th percentile (linear interpolation) of amount_usd per merchant.
 
-    ``percentile`` keeps a value -> count map per group with map-side partial
-    aggregation, so its memory grows with distinct amounts, not rows.
+    Amounts are counted first; a running count over each merchant's distinct amounts, which can
+    spill to disk, then gives the amount at any place.
     """
-    p = F.percentile(F.col("amount_usd"), F.array(F.lit(0.5), F.lit(0.95)))
-    return (silver.groupBy("merchant_name").agg(_n().alias("txn_count"), p.alias("__p"))
-            .select("merchant_name", "txn_count", F.col("__p")[0].alias("p50_usd"),
-                    F.col("__p")[1].alias("p95_usd")))
+    order = Window.partitionBy("merchant_name").orderBy("amount_usd")
+    whole = Window.partitionBy("merchant_name")
+    counts = silver.groupBy("merchant_name", "amount_usd").agg(_n().alias("n"))
+    known = F.when(F.col("amount_usd").isNotNull(), F.col("n")).otherwise(0)
+    placed = counts.withColumns({"upto": F.sum(known).over(order), "last": F.sum(known).over(whole) - 1})
+
+    def at(place: Column) -> Column:
+        return F.min(F.when(F.col("upto") > place, F.col("amount_usd")))
+
+    out = []
+    for name, p in (("p50_usd", 0.5), ("p95_usd", 0.95)):
+        place = F.col("last") * F.lit(p)
+        low, high, share = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        out.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(name))
+    return placed.groupBy("merchant_name").agg(F.sum("n").alias("txn_count"), *out)
 
 
 def top_merchants_per_category(silver: DataFrame, k: int = 3) -> DataFrame:

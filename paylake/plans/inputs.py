@@ -88,3 +88,10 @@ def validated(spark: SparkSession, tables_dir: str, staged: bool = False):
         kept = stage(spark, frames.survivors, "survivors")
         frames = SilverFrames(kept, accepted(kept), quarantined(kept, inputs.rules))
     return inputs, bronze, frames
+
+
+def outcomes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bronze rows, and the source files of accepted and of rejected rows: what counting them needs."""
+    _, bronze, frames = validated(spark, tables_dir)
+    kept = stage(spark, frames.survivors.select("_source_file", "_dq_passed"), "outcomes")
+    return bronze, kept.where("_dq_passed"), kept.where("NOT _dq_passed")
