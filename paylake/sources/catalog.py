@@ -4,8 +4,8 @@ Each table is a catalog view over a Parquet folder under the lakehouse root.  A
 full replace writes a *new* folder and then repoints the view in one catalog
 call, so a failed write leaves the previous contents readable and the table is
 never dropped first.  Every write appends one entry (version, time, operation,
-rows after the write) to the ``_write_log`` folder (one small JSON file per write), which survives drops and
-gives each table its history.
+rows after the write) to the ``_write_log`` folder (one small JSON file per write), which survives drops,
+gives each table its history, and lets a later process find the tables again.
 
 Old version folders are kept for readers that are still scanning them;
 reclaiming them is a retention decision left to the operator.
