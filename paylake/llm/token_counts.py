@@ -99,7 +99,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, cache: st
              .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     misses = stage(spark, digests.groupBy("digest").agg(F.min("row_key").alias("row_key"))
                    .join(known, "digest", "left_anti"), "misses", area)
-    texts = source.select("row_key", "text").join(misses, "row_key").dropDuplicates(["digest"]).select("digest", "text")
+    texts = source.select("row_key", "text").join(misses, "row_key").dropDuplicates(["row_key", "digest"]).select("digest", "text")
     counts = map_batches(texts, _count(file.suffix, content, words_apart), "digest string, n_tokens bigint")
     counts.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
 
