@@ -102,19 +102,18 @@ def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
 
 
 def write_landing(df: DataFrame, root: str, batch_col: str = "landing_batch",
-                  files_per_batch: int = 1, max_records_per_file: int = 0) -> None:
+                  max_records_per_file: int = 0) -> None:
     """Write records as headered CSV, one folder per batch value.
 
     One distributed job writes all batches; dynamic partition overwrite replaces
-    the batches present in ``df`` and keeps the others.  Rows of a batch spread
-    over ``files_per_batch`` writer tasks (by a hash of the record), so a large
-    batch is not funnelled through one task; ``max_records_per_file`` caps file
-    size.  NULL is written as an empty field and empty text as ``""``.
+    the batches present in ``df`` and keeps the others.  A small batch is one
+    file; adaptive execution splits a large one over several writer tasks.
+    ``max_records_per_file`` caps file size.  NULL is written as an empty field
+    and empty text as ``""``.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in RAW_COLUMNS]), F.lit(max(1, files_per_batch)))
-    out = df.select(*RAW_COLUMNS, batch_col).repartition(F.col(batch_col), salt)
     (
-        out.write.mode("overwrite")
+        df.select(*RAW_COLUMNS, batch_col).hint("rebalance", batch_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .options(**CSV_OPTIONS)
