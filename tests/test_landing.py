@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.schema import RAW_COLUMNS
 from paylake.sources.landing import read_landing, write_landing
@@ -29,6 +30,21 @@ def test_write_read_round_trip_is_exact(spark, scratch):
         got, key=str) == sorted(DIRTY, key=str)
 
 
+def test_small_batches_are_one_file_and_large_ones_several(spark, scratch):
+    text = [F.sha2(F.concat(F.col("id").cast("string"), F.lit(c)), 256).alias(c) for c in RAW_COLUMNS]
+    rows = spark.range(0, 8000, numPartitions=8).select(*text, F.when(F.col("id") < 10, "small").otherwise("large").alias("landing_batch"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256KB")
+    try:
+        write_landing(rows, scratch + "/landing")
+    finally:
+        spark.conf.set(size, before)
+    files = {b: len([f for f in os.listdir(f"{scratch}/landing/landing_batch={b}") if f.endswith(".csv")]) for b in ("small", "large")}
+    assert files["small"] == 1 < files["large"]
+    assert read_landing(spark, scratch + "/landing").count() == 8000
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
