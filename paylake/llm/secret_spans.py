@@ -47,8 +47,10 @@ def secret_spans(text: str, hex_too: bool = True) -> list[tuple[str, int, int]]:
     if any(word in low for word in CONTEXT_WORDS):
         spans += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST["assign"]]
         known = [span[1:] for span in spans]
+        # A known format may end inside a value; the rest belongs to the same secret, however easy the value is to guess.
         spans += [("guess", *m.span(1)) for m in CONTEXT.finditer(text)
-                  if not any(a < m.end(1) and m.start(1) < b for a, b in known) and guess_cost(m[1]) >= HARD]
+                  if not any(a <= m.start(1) and m.end(1) <= b for a, b in known)
+                  and (any(a < m.end(1) and m.start(1) < b for a, b in known) or guess_cost(m[1]) >= HARD)]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST["access"]]
     if hex_too:
@@ -90,7 +92,8 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("
     Returns the columns ``keep`` and ``spans``, an array of (kind, start, end) in code points, one row for each
     row; with ``redacted`` also the text with its secrets replaced.  Kinds are ``assign`` (a value given to a
     credential's name), ``access`` (cloud access key ids), ``hex`` (long hexadecimal strings) and ``guess`` (other
-    values in a credential context that take many guesses).  NULL and empty texts have no spans and stay as they are.
+    values in a credential context that take many guesses, and those that ``assign`` covers only in part).  NULL and
+    empty texts have no spans and stay as they are.
     """
     source = docs.select(*[c for c in keep if c != "text"], docs[text].alias("text"))
     kept = [c for c in keep if c != "text"]
