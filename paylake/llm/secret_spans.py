@@ -31,13 +31,14 @@ _HEX_BYTE = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdef", np.uint8)
 
 def _long_hex(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Which texts have a run of hexadecimal digits that is long enough."""
-    inside = np.concatenate(([0], _HEX_BYTE[data], [0])).astype(np.int8)
-    inside = np.diff(inside)
-    begin, end = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _HEX_BYTE[data]
+    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    cut = offsets[(offsets > 0) & (offsets < len(data))]  # runs end where their text ends
+    begins[cut], ends[cut - 1] = inside[cut + 1], inside[cut]
+    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     found = np.zeros(len(offsets) - 1, bool)
     found[np.searchsorted(offsets, begin[end - begin >= LEAST["hex"]], "right") - 1] = True
-    # A run may go on from one text into the next, so all texts that it touches are looked at.
-    found[np.searchsorted(offsets, end[end - begin >= LEAST["hex"]] - 1, "right") - 1] = True
     return found
 
 
