@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from math import log10
+from math import inf, log10
 
 #: Passwords and parts of them that guessers try first, commonest first.
 COMMON_WORDS = (
@@ -45,13 +45,16 @@ def part_cost(part: str) -> float:
     return cost
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, enough: float = inf) -> float:
     """Guesses for a whole value, as a power of ten: the cheapest of all ways to cut it into parts.
 
-    ``cheapest[i]`` is the cost of the first i characters; each further part doubles the guesses.
+    ``cheapest[i]`` is the cost of the first i characters; each further part doubles the guesses.  Once all places where
+    the next part can start cost ``enough``, so does the whole value, and the cost up to there is returned.
     """
     cheapest = [0.0]
     for end in range(1, len(value) + 1):
         cheapest.append(min(cheapest[start] + part_cost(value[start:end]) + (log10(2) if start else 0)
                             for start in range(max(0, end - LONGEST), end)))
+        if min(cheapest[-LONGEST:]) >= enough:
+            break
     return cheapest[-1]

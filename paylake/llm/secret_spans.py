@@ -21,7 +21,7 @@ KINDS = ("assign", "access", "hex", "guess")
 LEAST = {"assign": 6, "access": 20, "hex": 24}
 
 #: A credential's name, a sign of assignment, and a value in one piece.
-CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|access[_ -]?key|credentials?)["']?\s{0,4}(?::|=>?)\s{0,4}["'`]?([^\s"'`<>|,;]{8,200})""")
+CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_ -]?key|access[_ -]?key|credentials?)["']?\s*+(?::|=>?)\s*+["'`]?([^\s"'`<>|,;]{8,}+)""")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "access", "credential")
 HARD = 10.0
 """Values that take 10**10 guesses or more are secrets; fewer is a placeholder or a word."""
@@ -51,7 +51,7 @@ def secret_spans(text: str, hex_too: bool = True) -> list[tuple[str, int, int]]:
         # A known format may end inside a value; the rest belongs to the same secret, however easy the value is to guess.
         spans += [("guess", *m.span(1)) for m in CONTEXT.finditer(text)
                   if not any(a <= m.start(1) and m.end(1) <= b for a, b in known)
-                  and (any(a < m.end(1) and m.start(1) < b for a, b in known) or guess_cost(m[1]) >= HARD)]
+                  and (any(a < m.end(1) and m.start(1) < b for a, b in known) or guess_cost(m[1], HARD) >= HARD)]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST["access"]]
     if hex_too:
