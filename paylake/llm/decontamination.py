@@ -33,7 +33,7 @@ FILTER_BITS = 27
 
 def _seeds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all windows of TILE words, each text's first window's index, and each text's number of words."""
-    words, first = word_hashes(*text_bytes(batch.column("text")), NOT_ALPHANUMERIC)
+    words, first = word_hashes(*text_bytes(batch.column("text")), NOT_ALPHANUMERIC, unspaced=True)
     seeds, begin = window_hashes(words, first, TILE)
     return seeds.view(np.int64), begin, np.diff(first)
 
@@ -117,7 +117,7 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     Returns a row for each such document and item: ``id``, ``row_key`` (hash of id and text), ``item_id``,
     ``item_words``, ``covered`` (words in tiles) and ``n_tiles``.  Words are runs of letters and digits, lower-cased
-    (A-Z).  Items of fewer than five words are too short to tell and never match; NULL and empty texts hold
+    (A-Z); in scripts without spaces, such as Chinese, each character is a word.  Items of fewer than five words are too short to tell and never match; NULL and empty texts hold
     nothing.  Repeated rows of ``docs`` share a row_key and give one row; repeated items are one item.
     """
     area = StagingArea(spark)

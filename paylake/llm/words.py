@@ -19,6 +19,17 @@ SPACES = (_BYTE == 0x20) | ((_BYTE >= 0x09) & (_BYTE <= 0x0D))
 NOT_ALPHANUMERIC = (_BYTE < 0x80) & ~np.array([chr(b).isalnum() for b in _BYTE])
 """Separators that drop ASCII punctuation too; bytes of non-ASCII letters stay in the words."""
 
+#: Characters (first, and the one after the last) of scripts without spaces between words: Thai, Lao, Tibetan, Burmese,
+#: Khmer, Japanese and Chinese.
+UNSPACED = ((0x0E01, 0x0E4F), (0x0E50, 0x0E5A), (0x0E81, 0x0EE0), (0x0F20, 0x0F34), (0x0F40, 0x0FBD), (0x1000, 0x104A),
+            (0x1050, 0x10A0), (0x1780, 0x17D4), (0x17DC, 0x17EA), (0x3005, 0x3008), (0x3041, 0x30A0), (0x30A1, 0x30FB),
+            (0x30FC, 0x3100), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0),
+            (0x20000, 0x40000))
+#: Punctuation and spaces that stand in texts of these scripts.
+WIDE_PUNCTUATION = ((0x0E4F, 0x0E50), (0x0E5A, 0x0E5C), (0x0F01, 0x0F15), (0x104A, 0x1050), (0x17D4, 0x17DB), (0x2000, 0x200C),
+                    (0x2010, 0x2070), (0x3000, 0x3004), (0x3008, 0x3021), (0x30A0, 0x30A1), (0x30FB, 0x30FC), (0xFF01, 0xFF10),
+                    (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = _BYTE + 32 * ((_BYTE >= ord("A")) & (_BYTE <= ord("Z")))
@@ -55,16 +66,35 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces begin and end, and the bytes of wide punctuation."""
+    at = np.flatnonzero(data >= 0xE0)  # characters of three or four bytes
+    byte = lambda i: data[np.minimum(at + i, len(data) - 1)].astype(np.int64) & 0x3F
+    code = (data[at].astype(np.int64) & 0x0F) << 12 | byte(1) << 6 | byte(2)
+    four = data[at] >= 0xF0
+    code = np.where(four, code << 6 | byte(3), code)
+    among = lambda ranges: np.searchsorted(np.ravel(ranges), code, "right") % 2 == 1
+    alone, marks = among(UNSPACED), at[among(WIDE_PUNCTUATION)]
+    return np.concatenate((at[alone], (at + 3 + four)[alone])), np.concatenate((marks, marks + 1, marks + 2))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES,
+                unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash every lower-cased (A-Z) word: its 64-bit hash in reading order, and each text's first word's index.
 
     The second array has one entry more than there are texts, so text i has words ``first[i]:first[i + 1]``.
+    With ``unspaced``, each character of a script without spaces is a word, and wide punctuation separates words too.
     A word's hash is a running polynomial of its bytes: two prefix sums subtracted and shifted to position 0.
     """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~separators[data]
+    cut = offsets
+    if unspaced:
+        around, marks = _wide_characters(data)
+        inside[marks + 1] = False
+        cut = np.concatenate((offsets, around))
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-    cut = offsets[(offsets > 0) & (offsets < len(data))]  # words end where their text ends
+    cut = cut[(cut > 0) & (cut < len(data))]  # words end where their text ends
     begins[cut], ends[cut - 1] = inside[cut + 1], inside[cut]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     power, inverse = _base_powers(len(data))
