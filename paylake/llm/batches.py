@@ -42,3 +42,9 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+
+
+def on_executors(df: DataFrame) -> DataFrame:
+    """``df`` itself, once the executors have this package: call it before ``applyInArrow`` with a function from here."""
+    _ship(df.sparkSession.sparkContext)
+    return df

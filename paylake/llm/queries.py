@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from paylake.llm.bpe import encode_texts
 from paylake.llm.decontamination import benchmark_overlaps
 from paylake.llm.language import identify_languages, train_on_documents
+from paylake.llm.language_model import score_texts
 from paylake.llm.minhash import near_duplicates
 from paylake.llm.quality import judge_quality
+from paylake.llm.ranked_search import rank_documents
 from paylake.llm.secret_spans import find_secrets
 from paylake.llm.sharding import write_shards
 from paylake.llm.token_counts import count_tokens, single_spaces
@@ -99,3 +101,18 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_quality(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a bigram model; a seventh of them, by a hash of the id, is held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return score_texts(spark, docs, ~held_out, spread=place).select(
+        F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = rank_documents(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
