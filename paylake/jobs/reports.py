@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.operators import audit, faults, metrics, reports, sketches, windows
+from paylake.operators import affinity, audit, faults, history, metrics, reports, sketches, velocity, windows
 from paylake.plans.inputs import Inputs, outcomes, validated
+from paylake.plans.layers import flag_records
+from paylake.plans.refresh import lakehouse_for
+from paylake.schema import SILVER_HISTORY_TABLE
 
 
 def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
@@ -168,6 +171,9 @@ weekly_merchant_summary = _silver_report(reports.weekly_merchant_summary)
 merchant_amount_profile = _silver_report(reports.merchant_amount_profile)
 amount_spike_detection = _silver_report(reports.amount_spike_detection, staged=True)
 merchant_amount_percentiles = _silver_report(reports.merchant_amount_percentiles)
+related_merchants = _silver_report(affinity.related_merchants)
+user_velocity_alerts = _silver_report(velocity.user_velocity_alerts)
+weekly_cohort_retention = _silver_report(reports.weekly_cohort_retention)
 top_merchants_per_category = _silver_report(reports.top_merchants_per_category)
 merchant_running_totals = _silver_report(windows.merchant_running_totals)
 approx_daily_active_users = _silver_report(sketches.approx_daily_active_users, staged=True)
@@ -194,3 +200,22 @@ def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly share of each directory merchant's rows filed under another category."""
     inputs, _, f = validated(spark, tables_dir)
     return audit.merchant_category_drift(f.silver, inputs.merchants)
+
+
+# -- history --------------------------------------------------------------------------
+
+def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Inputs(spark, tables_dir)
+    return history.silver_versions(flag_records(inputs.bronze(), inputs.rates, inputs.rules))
+
+
+def silver_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all versions of every silver transaction and return its rows."""
+    lake = lakehouse_for(spark, tables_dir)
+    lake.write(_versions(spark, tables_dir), SILVER_HISTORY_TABLE)
+    return lake.read(SILVER_HISTORY_TABLE)
+
+
+def daily_kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's KPIs as first published and after every landing batch that changed them."""
+    return history.daily_kpi_restatements(_versions(spark, tables_dir))

@@ -227,3 +227,17 @@ def hourly_weekday_profile(silver: DataFrame) -> DataFrame:
     return (silver.withColumn("weekday", weekday).groupBy("weekday", "txn_hour")
             .agg(_n().alias("txn_count"), round_to_double(_spend()).alias("total_amount_usd"),
                  pct(F.count_if(F.col("status") == FAILED), _n(), 2).alias("failed_pct")))
+
+
+def weekly_cohort_retention(silver: DataFrame) -> DataFrame:
+    """Share of the card holders who started in a week (from Monday) that is active in each later week.
+
+    Each card holder is reduced to the set of weeks with a transaction, inside every task, before anything is shuffled.
+    """
+    week = F.trunc("txn_date", "week")
+    weeks = silver.groupBy("user_id").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    active = (weeks.select("cohort_week", F.explode("weeks").alias("week")).groupBy("cohort_week", "week")
+              .agg(_n().alias("active_users")).withColumn("weeks_since", (F.datediff("week", "cohort_week") / 7).cast("int")))
+    started = F.first("active_users").over(Window.partitionBy("cohort_week").orderBy("weeks_since"))
+    return (active.withColumn("cohort_users", started)
+            .select("cohort_week", "weeks_since", "cohort_users", "active_users", pct(F.col("active_users"), F.col("cohort_users"), 1).alias("retention_pct")))

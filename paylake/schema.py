@@ -49,4 +49,5 @@ SILVER_TABLE = "silver_transactions"
 QUARANTINE_TABLE = "silver_quarantine"
 MERCHANT_DAILY_TABLE = "gold_merchant_agg"
 DAILY_KPI_TABLE = "gold_daily_kpis"
+SILVER_HISTORY_TABLE = "silver_history"
 LAYER_TABLES = [BRONZE_TABLE, SILVER_TABLE, QUARANTINE_TABLE, MERCHANT_DAILY_TABLE, DAILY_KPI_TABLE]
