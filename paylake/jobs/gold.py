@@ -17,7 +17,7 @@ def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataF
 def merchant_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the merchant-day gold table and return its rows."""
     lake = lakehouse_for(spark, tables_dir)
-    lake.write(metrics.merchant_daily(_silver(spark, tables_dir)), MERCHANT_DAILY_TABLE, partition_by=["txn_date"])
+    lake.write(metrics.merchant_daily(_silver(spark, tables_dir)), MERCHANT_DAILY_TABLE)
     return lake.read(MERCHANT_DAILY_TABLE).select(*MERCHANT_DAILY_COLUMNS)
 
 
@@ -44,7 +44,7 @@ def top_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily KPI gold table and return its rows, one per date, sorted by date."""
     lake = lakehouse_for(spark, tables_dir)
-    lake.write(metrics.daily_kpis(_silver(spark, tables_dir)), DAILY_KPI_TABLE, partition_by=["txn_date"])
+    lake.write(metrics.daily_kpis(_silver(spark, tables_dir)), DAILY_KPI_TABLE)
     return lake.read(DAILY_KPI_TABLE).select(*DAILY_KPI_COLUMNS).orderBy("txn_date")
 
 
@@ -60,9 +60,9 @@ def top_merchants(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
 
 def period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period revenue, volume and mean daily failure rate."""
-    return metrics.period_totals(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return metrics.period_totals(metrics.daily_metrics(_silver(spark, tables_dir)))
 
 
 def peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day with the highest completed revenue."""
-    return metrics.peak_day(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return metrics.peak_day(metrics.daily_metrics(_silver(spark, tables_dir)))

@@ -183,12 +183,12 @@ approx_amount_percentiles = _silver_report(sketches.approx_amount_percentiles)
 
 def daily_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's completed revenue against the previous calendar day's."""
-    return windows.daily_revenue_change(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return windows.daily_revenue_change(metrics.daily_metrics(_silver(spark, tables_dir)))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-calendar-day completed revenue per day."""
-    return windows.rolling_7day_revenue(metrics.daily_kpis(_silver(spark, tables_dir)))
+    return windows.rolling_7day_revenue(metrics.daily_metrics(_silver(spark, tables_dir)))
 
 
 def merchant_day_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from paylake.operators.audit import quarantine_breakdown
 from paylake.operators.cleaning import Rates, clean_transactions
 from paylake.operators.quality import Rule, accepted, apply_rules, deduplicate, quarantined
 from paylake.schema import (BRONZE_TABLE, DAILY_KPI_TABLE, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE,
-                            SILVER_TABLE)
+                            SILVER_TABLE, SPLIT_REPORT_TABLE)
 from paylake.sources.catalog import Lakehouse
 from paylake.sources.landing import read_landing
 
@@ -78,13 +78,26 @@ def write_silver(spark: SparkSession, lake: Lakehouse, bronze: DataFrame, rates:
         bad = lake.write(quarantined(kept, rules), QUARANTINE_TABLE, partition_by=["txn_date"])
     finally:
         kept.unpersist()
-    reasons = quarantine_breakdown(lake.read(QUARANTINE_TABLE)).collect()  # one row for each set of failed rules
-    return {"good_count": good, "bad_count": bad, "reasons": {r[0]: r[1] for r in reasons}}
+    return {"good_count": good, "bad_count": bad, "reasons": report_split(spark, lake)}
+
+
+def report_split(spark: SparkSession, lake: Lakehouse) -> dict[str, int]:
+    """Store how many rows silver accepted and how many were rejected for which reasons; returns the latter.
+
+    The report is a table of its own, so that whoever started the run, or looks at it later, can read it.
+    """
+    rejected = [tuple(r) for r in quarantine_breakdown(lake.read(QUARANTINE_TABLE)).collect()]  # one for each set of failed rules
+    rows = [("accepted", None, lake.read(SILVER_TABLE).count()), *(("quarantined", *r) for r in rejected)]
+    lake.write(spark.createDataFrame(rows, "outcome string, reason string, row_count long").coalesce(1), SPLIT_REPORT_TABLE)
+    return dict(rejected)
 
 
 def write_gold(spark: SparkSession, lake: Lakehouse, silver: DataFrame) -> dict:
-    """Build and write the merchant-day and daily KPI tables from silver, partitioned by ``txn_date``."""
+    """Build and write the merchant-day and daily KPI tables from silver.
+
+    Both are small beside silver, so they are not partitioned: a folder for each date would hold a few rows.
+    """
     at = F.lit(spark.sql("SELECT current_timestamp() AS t").first()["t"])
-    md = lake.write(metrics.merchant_daily(silver, at), MERCHANT_DAILY_TABLE, partition_by=["txn_date"])
-    kpi = lake.write(metrics.daily_kpis(silver, at), DAILY_KPI_TABLE, partition_by=["txn_date"])
+    md = lake.write(metrics.merchant_daily(silver, at), MERCHANT_DAILY_TABLE)
+    kpi = lake.write(metrics.daily_kpis(silver, at), DAILY_KPI_TABLE)
     return {"merchant_daily_rows": md, "daily_kpi_rows": kpi}

@@ -20,11 +20,14 @@ from paylake.sources.catalog import Lakehouse
 log = logging.getLogger(__name__)
 
 
-def lakehouse_for(spark: SparkSession, tables_dir: str, database: str | None = None) -> Lakehouse:
-    """The lakehouse namespace of one input folder, stored under the session's warehouse."""
+def lakehouse_for(spark: SparkSession, tables_dir: str, database: str | None = None, purpose: str = "") -> Lakehouse:
+    """The lakehouse namespace of one input folder, stored under the session's warehouse.
+
+    Jobs that change tables afterwards name their ``purpose`` and get a namespace of their own.
+    """
     folder = tables_dir.rstrip("/")
     name = database or (f"paylake_{re.sub(r'[^0-9a-zA-Z]', '_', folder.rsplit('/', 1)[-1]).lower()}"
-                        f"_{hashlib.sha256(folder.encode()).hexdigest()[:8]}")
+                        f"_{hashlib.sha256(folder.encode()).hexdigest()[:8]}{purpose and f'_{purpose}'}")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     lake = Lakehouse(spark, name, f"{warehouse}/{name}.lake")
     lake.ensure_namespace()

@@ -39,6 +39,16 @@ class StagingArea:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.paths: list[str] = []
+        self._until_done: list[str] = []
+
+    def keep_until_done(self, path: str) -> None:
+        """A folder to be removed only if the work succeeds: a later run finishes stopped work from it."""
+        self._until_done.append(path)
+
+    def done(self) -> None:
+        """The work has succeeded."""
+        self.paths += self._until_done
+        self._until_done = []
 
     def clear(self) -> None:
         jvm = self.spark.sparkContext._jvm

@@ -4,8 +4,8 @@ Each table is a catalog view over a Parquet folder under the lakehouse root.  A
 full replace writes a *new* folder and then repoints the view in one catalog
 call, so a failed write leaves the previous contents readable and the table is
 never dropped first.  Every write appends one entry (version, time, operation,
-rows after the write) to the ``_write_log`` folder (one small JSON file per write), which survives drops,
-gives each table its history, and lets a later process find the tables again.
+rows after the write) to the table's folder under ``_write_log`` (one small JSON file per write), which survives
+drops, gives the table its history, and lets a later process find it again.
 
 Old version folders are kept for readers that are still scanning them;
 reclaiming them is a retention decision left to the operator.
@@ -14,6 +14,7 @@ reclaiming them is a retention decision left to the operator.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 
@@ -35,6 +36,7 @@ LOG_SCHEMA = T.StructType([
 
 
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
@@ -58,8 +60,8 @@ class Lakehouse:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
-        # Log entries read once and then extended by this instance's own writes.
-        self._entries: list[tuple] | None = None
+        # Each table's last log entry, as read or written by this instance.
+        self._last: dict[str, dict] = {}
 
     # -- namespace -----------------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -98,50 +100,68 @@ class Lakehouse:
         return self.spark.table(self.qualified(table))
 
     # -- write log -----------------------------------------------------------------
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_write_log"
-
-    def _log_frame(self) -> DataFrame | None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            return None
-        return (self.spark.read.schema(LOG_SCHEMA).option("timestampFormat", LOG_TIME_FORMAT)
-                .json(self.log_path))
+    def _file(self, path: str):
+        """A path and its file system, for small files that need no Spark job."""
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    def has_file(self, path: str) -> bool:
+        files, target = self._file(path)
+        return bool(files.exists(target))
+
+    def write_file(self, path: str, text: str) -> None:
+        files, target = self._file(path)
+        out = files.create(target, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
 
-    def _log_entries(self) -> list[tuple]:
-        if self._entries is None:
-            log = self._log_frame()
-            self._entries = [] if log is None else [tuple(r) for r in log.collect()]
-        return self._entries
+    def _log_folder(self, table: str) -> str:
+        return f"{self.root}/_write_log/{table}"
 
     def _latest(self, table: str) -> dict | None:
-        rows = [r for r in self._log_entries() if r[0] == table]
-        if not rows:
+        """The table's last log entry.  File names sort by version and time, so only the last file is read."""
+        if table not in self._last:
+            files, folder = self._file(self._log_folder(table))
+            names = [f.getPath().toString() for f in files.listStatus(folder)] if files.exists(folder) else []
+            if not names:
+                return None
+            content = files.open(self._file(max(names))[1])
+            try:
+                self._last[table] = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(content, "UTF-8"))
+            finally:
+                content.close()
+        return self._last[table]
+
+    def version(self, table: str) -> int:
+        """The number of the table's last write, counted from 0; -1 before the first one."""
+        latest = self._latest(table)
+        return -1 if latest is None else latest["version"]
+
+    def partitioning(self, table: str) -> list[str] | None:
+        """The columns that the table is partitioned by; None if it does not exist."""
+        latest = self._latest(table)
+        if latest is None or latest["operation"] == "drop":
             return None
-        return dict(zip(LOG_SCHEMA.fieldNames(), max(rows, key=lambda r: (r[1], r[2]))))
+        return latest["partition_by"].split(",") if latest["partition_by"] else []
+
+    @staticmethod
+    def _batch_tag(source_batch: str | None) -> str:
+        return hashlib.sha256(source_batch.encode("utf-8")).hexdigest()[:24] if source_batch else "none"
 
     def _append_log(self, table: str, version: int, operation: str, rows: int,
                     location: str, partition_by: list[str] | None, source_batch: str | None = None,
                     schema: T.StructType | None = None) -> None:
         """Log a write; without ``schema`` the table keeps the one it has."""
         row_schema = schema.json() if schema is not None else self._latest(table)["row_schema"]
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = (table, version, now, operation, rows, location, ",".join(partition_by) if partition_by else None,
-                 source_batch, row_schema)
-        record = dict(zip(LOG_SCHEMA.fieldNames(), entry))
-        record["written_at"] = now.strftime("%Y-%m-%d %H:%M:%S.%f")
-        # One small file per entry, written by the Spark driver through the file system
-        # API: the log is metadata and needs no Spark job.
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.log_path}/{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}.json")
-        out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, False)
-        try:
-            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
-        finally:
-            out.close()
-        self._log_entries().append(entry)
+        now = dt.datetime.now(dt.timezone.utc)
+        record = dict(zip(LOG_SCHEMA.fieldNames(), (
+            table, version, now.strftime("%Y-%m-%d %H:%M:%S.%f"), operation, rows, location,
+            ",".join(partition_by) if partition_by else None, source_batch, row_schema)))
+        name = f"{version:012d}-{now:%Y%m%d%H%M%S%f}-{self._batch_tag(source_batch)}.json"
+        self.write_file(f"{self._log_folder(table)}/{name}", json.dumps(record) + "\n")
+        self._last[table] = record
 
     def applied(self, table: str, source_batch: str) -> bool:
         """Whether a write tagged ``source_batch`` was already logged for ``table``.
@@ -149,14 +169,16 @@ class Lakehouse:
         Incremental writers tag each write with their micro-batch, so a batch
         replayed after a restart is not applied twice.
         """
-        return any(r[0] == table and r[7] == source_batch for r in self._log_entries())
+        files, pattern = self._file(f"{self._log_folder(table)}/*-{self._batch_tag(source_batch)}.json")
+        return bool(files.globStatus(pattern))
 
     def history(self, table: str, n: int = 5) -> DataFrame:
         """The latest ``n`` writes of ``table``, newest first."""
-        log = self._log_frame()
-        if log is None:
+        if self._latest(table) is None:
             log = self.spark.createDataFrame([], LOG_SCHEMA)
-        return (log.where((F.col("table_name") == table) & (F.col("operation") != "drop"))
+        else:
+            log = self.spark.read.schema(LOG_SCHEMA).option("timestampFormat", LOG_TIME_FORMAT).json(self._log_folder(table))
+        return (log.where(F.col("operation") != "drop")
                 .select("table_name", "version", "written_at", "operation", "num_output_rows")
                 .orderBy(F.col("version").desc()).limit(n))
 
@@ -193,7 +215,7 @@ class Lakehouse:
         rows = int(written.get["rows"])
         if partition_by and not rows:
             # No partition was written, so nothing holds the columns: leave an empty file that does.
-            default = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
+            default = "/".join(f"{c}={_HIVE_NULL}" for c in partition_by)
             df.limit(0).drop(*partition_by).write.parquet(f"{location}/{default}")
         self._point(table, location, df.schema)
         self._append_log(table, version, operation, rows, location, partition_by, source_batch, df.schema)
@@ -215,12 +237,12 @@ class Lakehouse:
         return rows
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str],
-                           source_batch: str | None = None) -> int:
-        """Rewrite only the partitions present in ``df``; all others stay untouched.
+                           source_batch: str | None = None, emptied: DataFrame | None = None) -> int:
+        """Rewrite only the partitions present in ``df`` and clear those listed in ``emptied``; others stay untouched.
 
-        The table must have been written partitioned by ``partition_by``.
-        Dynamic partition overwrite stages the new partitions and swaps each
-        in at commit, so a failed write leaves the old partitions in place.
+        The table must have been written partitioned by ``partition_by``.  Old partitions are removed before the new
+        ones take their place, so a stop in between leaves some missing: keep ``df`` in storage until the write is
+        logged, and write it again after a stop.
         """
         latest = self._latest(table)
         if latest is None or not self.exists(table):
@@ -228,6 +250,10 @@ class Lakehouse:
         location = latest["location"]
         (_rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
+        for row in emptied.select(*partition_by).distinct().collect() if emptied is not None else []:
+            # An empty file takes the place of the partition's rows.
+            folder = "/".join(f"{c}={_HIVE_NULL if row[c] is None else row[c]}" for c in partition_by)
+            df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{location}/{folder}")
         rows = self._count(location)
         self._append_log(table, latest["version"] + 1, "merge", rows, location, partition_by, source_batch)
         return rows
@@ -237,20 +263,20 @@ class Lakehouse:
 
         The rows go to their own sub-folder named after the batch, written in
         overwrite mode: a batch replayed after a failure rewrites the same
-        folder instead of adding its rows twice.  The first batch creates the
-        table.
+        folder instead of adding its rows twice, and one that is logged is left
+        alone.  The first batch creates the table.
         """
+        if self.applied(table, source_batch):
+            return self._latest(table)["num_output_rows"]
         latest = self._latest(table)
-        if latest is None or not self.exists(table):
-            version = 0 if latest is None else latest["version"] + 1
-            location = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        else:
-            version, location = latest["version"] + 1, latest["location"]
+        known = latest is not None and self.exists(table)
+        version = 0 if latest is None else latest["version"] + 1
+        location = latest["location"] if known else f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         safe = "".join(ch if ch.isalnum() else "_" for ch in source_batch)
-        df.write.mode("overwrite").parquet(f"{location}/batch_key={safe}")
-        rows = self._count(location)
-        if latest is None or not self.exists(table):
+        added = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{location}/batch_key={safe}")
+        rows = int(added.get["rows"]) + (latest["num_output_rows"] if known else 0)
+        if not known:
             self._point(table, location, df.schema)
-        if not self.applied(table, source_batch):
-            self._append_log(table, version, "append", rows, location, None, source_batch, df.schema)
+        self._append_log(table, version, "append", rows, location, None, source_batch, df.schema)
         return rows

@@ -100,6 +100,7 @@ def maintain_silver_and_gold(spark: SparkSession, lake: Lakehouse, landing_root:
             dates = merge_silver(batch.sparkSession, lake, bronze, rates, rules, key, at, area)
             if gold:
                 refresh_gold(batch.sparkSession, lake, dates, key, at, area)
+            area.done()
         finally:
             area.clear()
 
