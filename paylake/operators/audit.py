@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylake.functions.money import pct
+from paylake.functions.money import MONEY, money, pct
 from paylake.functions.parsing import parse_event_time, utc_date
 from paylake.functions.text import batch_of_path, strip_spaces, strip_whitespace
 from paylake.operators.quality import Rule
@@ -255,3 +255,21 @@ def merchant_category_drift(silver: DataFrame, merchants: DataFrame) -> DataFram
             .groupBy("merchant_name", "week_start")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(drifted).alias("drifted_rows"))
             .withColumn("drift_pct", pct(F.col("drifted_rows"), F.col("rows"), 2)))
+
+
+def stored_gold_audit(silver: DataFrame, merchant_day: DataFrame, kpis: DataFrame) -> DataFrame:
+    """For every date in any of the three tables: their transaction counts and revenue, and whether they agree."""
+    completed = F.when(F.col("status") == "completed", money("amount_usd"))
+    none = F.lit(None)
+    figures = lambda df, a, b, c, usd, kpi_usd: df.select(
+        "txn_date", a.cast("long").alias("silver_txns"), b.cast("long").alias("merchant_table_txns"), c.cast("long").alias("kpi_table_txns"),
+        usd.cast(MONEY).alias("silver_revenue_usd"), kpi_usd.cast(MONEY).alias("kpi_revenue_usd"))
+    rows = (figures(silver, F.lit(1), none, none, completed, none)
+            .unionByName(figures(merchant_day, none, F.col("total_txn_count"), none, none, none))
+            .unionByName(figures(kpis, none, none, F.col("total_transactions"), none, money("daily_revenue_usd"))))
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("silver_txns", "merchant_table_txns", "kpi_table_txns")]
+    revenues = [F.round(F.coalesce(F.sum(c), F.lit(0)), 2).alias(c) for c in ("silver_revenue_usd", "kpi_revenue_usd")]
+    agree = ((F.col("silver_txns") == F.col("merchant_table_txns")) & (F.col("silver_txns") == F.col("kpi_table_txns"))
+             & (F.col("silver_revenue_usd") == F.col("kpi_revenue_usd")))
+    return (rows.groupBy("txn_date").agg(*counts, *revenues).withColumn("consistent", agree)
+            .withColumns({c: F.col(c).cast("double") for c in ("silver_revenue_usd", "kpi_revenue_usd")}))
