@@ -52,8 +52,23 @@ def _filter_places(seeds: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray
     return seeds & mask, (seeds >> np.int64(32)) & mask
 
 
-def _document_seeds(filled: np.ndarray, bits: int):
-    """Arrow function: the places and hashes of the windows that pass the filter."""
+def _short_seeds(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's first place of each run of ``width`` words: the text, the place and the run's hash."""
+    words, first = word_hashes(*text_bytes(batch.column("text")), NOT_ALPHANUMERIC, unspaced=True)
+    seeds, begin = window_hashes(words, first, width)
+    seeds, text = seeds.view(np.int64), np.repeat(np.arange(batch.num_rows), np.diff(begin))
+    order = np.lexsort((seeds, text))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(text[order]) != 0) | (np.diff(seeds[order]) != 0)
+    kept = order[new & (np.diff(first)[text[order]] >= width)]
+    return text[kept], kept - begin[text[kept]], seeds[kept]
+
+
+def _document_seeds(filled: np.ndarray, bits: int, short: list[int]):
+    """Arrow function: the places and hashes of the windows that pass the filter.
+
+    ``short`` lists the lengths of items with fewer than TILE words; these are looked for as whole runs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.zeros(1 << bits, bool)
         flags[filled] = True
@@ -67,6 +82,12 @@ def _document_seeds(filled: np.ndarray, bits: int):
                 hits, text = hits[long], text[long]
                 yield pa.record_batch({"row_key": part.column("row_key").take(pa.array(text)),
                                        "at": pa.array(hits - begin[text], pa.int64()), "seed": pa.array(seeds[hits])})
+                for width in short:
+                    text, at, seeds = _short_seeds(part, width)
+                    a, b = _filter_places(seeds, bits)
+                    hit = flags[a] & flags[b]
+                    yield pa.record_batch({"row_key": part.column("row_key").take(pa.array(text[hit])),
+                                           "at": pa.array(at[hit], pa.int64()), "seed": pa.array(seeds[hit])})
     return run
 
 
@@ -105,7 +126,7 @@ def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow function over rows sorted by document and item: what the tiles cover of the item."""
     rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("row_key", "item", "item_words", "at", "item_at"))))
     for (document, item, words), matches in groupby(rows, key=lambda row: row[:3]):
-        found = tiles({row[3:] for row in matches})
+        found = tiles({row[3:] for row in matches}, min(TILE, words))
         yield pa.record_batch({"row_key": pa.array([document], pa.int64()), "item": pa.array([item], pa.int64()),
                                "item_words": pa.array([words], pa.int64()), "n_tiles": pa.array([len(found)], pa.int64()),
                                "covered": pa.array([sum(t[0] for t in found)], pa.int64())})
@@ -117,15 +138,16 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     Returns a row for each such document and item: ``id``, ``row_key`` (hash of id and text), ``item_id``,
     ``item_words``, ``covered`` (words in tiles) and ``n_tiles``.  Words are runs of letters and digits, lower-cased
-    (A-Z); in scripts without spaces, such as Chinese, each character is a word.  Items of fewer than five words are too short to tell and never match; NULL and empty texts hold
-    nothing.  Repeated rows of ``docs`` share a row_key and give one row; repeated items are one item.
+    (A-Z); in scripts without spaces, such as Chinese, each character is a word.  
+    Items of fewer than five words match where a document has all their words in a row.  NULL and empty texts hold nothing.
+     Repeated rows of ``docs`` share a row_key and give one row; repeated items are one item.
     """
     area = StagingArea(spark)
     items = (benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
              .withColumn("item", F.xxhash64("item_id", "text")).dropDuplicates(["item"]))
     seeds = stage(spark, map_batches(items.select("item", "text"), _item_seeds, "item bigint, item_words bigint, seeds array<bigint>")
-                  .where(F.col("item_words") >= TILE)
                   .select("item", "item_words", F.posexplode("seeds").alias("item_at", "seed")), "seeds", area)
+    short = sorted(r.item_words for r in seeds.where(F.col("item_words") < TILE).select("item_words").distinct().collect())
     bits = min(FILTER_BITS, max(10, (64 * seeds.count()).bit_length()))
     mask = (1 << bits) - 1
     filled = (seeds.select(F.explode(F.array(F.col("seed").bitwiseAND(mask), F.shiftright("seed", 32).bitwiseAND(mask))).alias("bit"))
@@ -135,7 +157,7 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     places = packed["word"].to_numpy(np.int64)[places // 32] * 32 + places % 32
 
     source = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
-    hits = map_batches(source.select("row_key", "text"), _document_seeds(places, bits), "row_key bigint, at bigint, seed bigint")
+    hits = map_batches(source.select("row_key", "text"), _document_seeds(places, bits, short), "row_key bigint, at bigint, seed bigint")
     matches = hits.join(seeds, "seed").select("row_key", "item", "item_words", "at", "item_at")
     together = matches.repartition("row_key", "item").sortWithinPartitions("row_key", "item")
     covered = stage(spark, map_batches(together, _tile, "row_key bigint, item bigint, item_words bigint, n_tiles bigint, covered bigint")

@@ -91,7 +91,8 @@ def shuffled_shards(spark: SparkSession, tables_dir: str, path: str | None = Non
     """
     path = path or f"{shared_dir(spark)}/shards-{uuid.uuid4().hex[:12]}"
     text = F.coalesce(F.col("text"), F.lit(""))
-    return write_shards(spark, _table(spark, tables_dir, "documents"), path).select(
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return write_shards(spark, _table(spark, tables_dir, "documents"), path, spread=place).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

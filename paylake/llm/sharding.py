@@ -23,19 +23,24 @@ def _offsets(counts: DataFrame, block: int = 1000) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, path: str, shards: int = 16, text: str = "text", seed: int = 7,
-                 bucket_bytes: int = 16 << 20) -> DataFrame:
+                 bucket_bytes: int = 16 << 20, spread: Column | None = None) -> DataFrame:
     """Write ``docs`` in random order to ``shards`` folders under ``path`` and return what was written.
 
     Adds ``shard`` (0 to shards - 1) and ``slot``, the record's place in its shard, counted from 0 without gaps;
-    input columns of these names are replaced.  Shards differ by one record at most.  Exactly repeated rows hash
-    alike and share a bucket, each with a place of its own.  NULL and empty texts are records like others.
+    input columns of these names, in upper or lower case, are replaced.  Shards differ by one record at most.  NULL and
+    empty texts are records like others.
+
+    ``spread`` deals the records into buckets.  Its value for a row must not change when the row is read again.  The
+    default, all columns, puts exactly repeated rows into one bucket, so name the row's place in its file where these
+    are many.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    columns = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     size: Column = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     rows, total = docs.agg(F.count("*"), F.sum(size.cast("long"))).first()
     buckets = -(-(total or 1) // bucket_bytes)
-    hashed = docs.select(F.xxhash64(F.lit(seed), *columns).alias("chance"), *columns)
-    hashed = hashed.select(F.pmod("chance", F.lit(buckets)).alias("bucket"), F.struct("chance", *columns).alias("record"))
+    told_apart = columns if spread is None else [spread]
+    hashed = docs.select(F.struct(F.xxhash64(F.lit(seed), *told_apart).alias("chance"), F.struct(*columns).alias("row")).alias("record"))
+    hashed = hashed.select(F.pmod("record.chance", F.lit(buckets)).alias("bucket"), "record")
 
     offsets = _offsets(hashed.groupBy("bucket").agg(F.count("*").alias("rows")))
     shuffled = (hashed.repartition(buckets, "bucket").groupBy("bucket")
@@ -45,6 +50,6 @@ def write_shards(spark: SparkSession, docs: DataFrame, path: str, shards: int =
     shard = F.expr(f"(offset + place) * {shards} div {max(rows, 1)}")
     slot = place - F.expr(f"(shard * {rows} + {shards - 1}) div {shards}")
     placed = (shuffled.withColumn("shard", shard.cast("int")).withColumn("slot", slot)
-              .select("shard", "slot", *(F.col("record")[c].alias(c) for c in columns)))
+              .select("shard", "slot", *(F.col("record.row")[c].alias(c) for c in columns)))
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path)

@@ -60,3 +60,18 @@ def test_pipeline_over_odd_documents(spark, odd_dir):
     result = corpus_pipeline.run(spark, odd_dir)
     assert 0 < result.count() < docs.count()
     assert result.where("n_tokens = 0").count() == 0
+
+
+def test_shards_of_records_with_any_column_names(spark, scratch):
+    docs = spark.range(200).select("id", F.lit("same").alias("text"), F.col("id").alias("chance"), F.lit("x").alias("Shard"), F.lit(1).alias("record"))
+    written = write_shards(spark, docs, scratch + "/a", shards=3, bucket_bytes=200, spread=F.col("id"))
+    assert sorted(written.columns) == ["chance", "id", "record", "shard", "slot", "text"]
+    assert sorted((r.id, r.chance, r.record) for r in written.collect()) == [(i, i, 1) for i in range(200)]
+
+
+def test_secrets_go_whatever_other_columns_are_called(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, "password = Xk29vbQ7zz", 21, "a", "b"), (2, None, None, None, None)],
+                                 "doc_id long, text string, n_chars long, spans string, redacted string")
+    rows = corpus_pipeline.secret_redaction(spark, docs, "").orderBy("doc_id")
+    assert [tuple(r) for r in rows.collect()] == [(1, "[SECRET]", 8, "a", "b"), (2, None, None, None, None)]
