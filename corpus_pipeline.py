@@ -45,8 +45,11 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    found = find_secrets(docs, keep=tuple(docs.columns), redacted=True)
-    return found.withColumnRenamed("redacted", "text").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # other columns may have any name
+    text = numbered.columns[docs.columns.index("text")]
+    found = find_secrets(numbered, text, keep=tuple(c for c in numbered.columns if c != text), redacted=True)
+    named = found.withColumnRenamed("redacted", text).select(*numbered.columns).toDF(*docs.columns)
+    return named.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

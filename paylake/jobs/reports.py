@@ -9,11 +9,12 @@ from paylake.operators import affinity, audit, faults, history, metrics, reports
 from paylake.plans.inputs import Inputs, outcomes, validated
 from paylake.plans.layers import flag_records
 from paylake.plans.refresh import lakehouse_for
+from paylake.plans.staging import stage
 from paylake.schema import SILVER_HISTORY_TABLE
 
 
-def _silver(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
-    return validated(spark, tables_dir, staged)[2].silver
+def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validated(spark, tables_dir)[2].silver
 
 
 def _quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,9 +145,9 @@ def inject_faults(spark: SparkSession, tables_dir: str, rate: float = 0.03, fact
 
 # -- silver analytics -----------------------------------------------------------------
 
-def _silver_report(fn, staged: bool = False):
+def _silver_report(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_silver(spark, tables_dir, staged))
+        return fn(_silver(spark, tables_dir))
 
     job.__name__ = fn.__name__
     job.__qualname__ = fn.__name__
@@ -169,18 +170,23 @@ category_share_daily = _silver_report(reports.category_share_daily)
 spend_rollup = _silver_report(reports.spend_rollup)
 weekly_merchant_summary = _silver_report(reports.weekly_merchant_summary)
 merchant_amount_profile = _silver_report(reports.merchant_amount_profile)
-amount_spike_detection = _silver_report(reports.amount_spike_detection, staged=True)
 merchant_amount_percentiles = _silver_report(reports.merchant_amount_percentiles)
 related_merchants = _silver_report(affinity.related_merchants)
 user_velocity_alerts = _silver_report(velocity.user_velocity_alerts)
 weekly_cohort_retention = _silver_report(reports.weekly_cohort_retention)
 top_merchants_per_category = _silver_report(reports.top_merchants_per_category)
 merchant_running_totals = _silver_report(windows.merchant_running_totals)
-approx_daily_active_users = _silver_report(sketches.approx_daily_active_users, staged=True)
-approx_merchant_daily_users = _silver_report(sketches.approx_merchant_daily_users, staged=True)
+approx_daily_active_users = _silver_report(sketches.approx_daily_active_users)
+approx_merchant_daily_users = _silver_report(sketches.approx_merchant_daily_users)
 approx_amount_percentiles = _silver_report(sketches.approx_amount_percentiles)
 
 
+def amount_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted transactions whose amount is extreme for their merchant; amounts are read for the profile and again for the test."""
+    amounts = _silver(spark, tables_dir).select("transaction_id", "merchant_name", "amount_usd")
+    return reports.amount_spike_detection(stage(spark, amounts, "amounts"))
+
+
 def daily_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's completed revenue against the previous calendar day's."""
     return windows.daily_revenue_change(metrics.daily_metrics(_silver(spark, tables_dir)))
