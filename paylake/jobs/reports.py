@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.operators import affinity, audit, faults, history, metrics, reports, sketches, velocity, windows
+from paylake.operators import affinity, audit, customers, faults, history, metrics, reports, sketches, velocity, windows
 from paylake.plans.inputs import Inputs, outcomes, validated
 from paylake.plans.layers import flag_records
 from paylake.plans.refresh import lakehouse_for
@@ -173,6 +173,8 @@ merchant_amount_profile = _silver_report(reports.merchant_amount_profile)
 merchant_amount_percentiles = _silver_report(reports.merchant_amount_percentiles)
 related_merchants = _silver_report(affinity.related_merchants)
 user_velocity_alerts = _silver_report(velocity.user_velocity_alerts)
+rolling_active_users = _silver_report(customers.rolling_active_users)
+card_holder_scores = _silver_report(customers.card_holder_scores)
 weekly_cohort_retention = _silver_report(reports.weekly_cohort_retention)
 top_merchants_per_category = _silver_report(reports.top_merchants_per_category)
 merchant_running_totals = _silver_report(windows.merchant_running_totals)

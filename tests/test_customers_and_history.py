@@ -12,6 +12,7 @@ from paylake.jobs import reports
 from paylake.jobs.reference_sql import reference_sql
 from paylake.operators.affinity import related_merchants
 from paylake.operators.cleaning import Rates
+from paylake.operators.customers import card_holder_scores, double_charge_screen, rolling_active_users
 from paylake.operators.history import daily_kpi_restatements, silver_versions
 from paylake.operators.quality import DEFAULT_RULES
 from paylake.operators.reports import weekly_cohort_retention
@@ -21,7 +22,8 @@ from tests.compare import assert_same_rows
 from tests.rows import bronze
 
 RATES = Rates.of({"EUR": "1.08"})
-JOBS = ["related_merchants", "user_velocity_alerts", "silver_version_history", "daily_kpi_restatements", "weekly_cohort_retention"]
+JOBS = ["related_merchants", "user_velocity_alerts", "silver_version_history", "daily_kpi_restatements", "weekly_cohort_retention",
+        "rolling_active_users", "card_holder_scores"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -94,3 +96,29 @@ def test_cohorts_start_at_every_card_holders_first_week(spark):
     rows = weekly_cohort_retention(silver.withColumn("noise", F.lit(1))).collect()
     assert Counter((r.cohort_week.day, r.weeks_since, r.cohort_users, r.active_users, r.retention_pct) for r in rows) == Counter(
         [(1, 0, 2, 2, 100.0), (1, 1, 2, 2, 100.0), (1, 3, 2, 1, 50.0), (8, 0, 1, 1, 100.0), (8, 1, 1, 1, 100.0)])
+
+
+def test_active_users_over_gaps(spark):
+    random = np.random.default_rng(4)
+    visits = [(f"U{int(u)}", dt.date(2024, 1, 1) + dt.timedelta(days=int(d))) for u, d in zip(random.integers(0, 30, 90), random.integers(0, 90, 90))]
+    got = rolling_active_users(spark.createDataFrame(visits + visits[:9], "user_id string, txn_date date")).collect()
+    users = lambda day, days: len({u for u, d in visits if 0 <= (day - d).days < days})
+    assert {tuple(r)[:4] for r in got} == {(d, users(d, 1), users(d, 7), users(d, 28)) for _, d in visits}
+
+
+def test_equal_values_get_equal_scores(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(f"U{i}", at, float(min(i, 4)), "completed") for i in range(12)] + [("F", at, 1.0, "failed")]
+    silver = spark.createDataFrame(rows, "user_id string, txn_timestamp timestamp, amount_usd double, status string")
+    got = {r.user_id: (r.recency_score, r.frequency_score, r.spend_score) for r in card_holder_scores(silver).collect()}
+    assert got == {f"U{i}": (1, 1, 1 + 5 * min(i, 4) // 12) for i in range(12)}
+    assert card_holder_scores(silver.where("status = 'failed'")).count() == 0
+
+
+def test_third_charge_follows_the_second(spark):
+    at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
+    rows = [("c", at(0), "pending", "M"), ("b", at(0), "completed", "M"), ("a", at(600), "completed", "M"), ("d", at(1201), "completed", "M"),
+            ("e", at(5), "failed", "M"), ("f", at(5), "completed", None), ("g", at(6), "completed", None)]
+    silver = spark.createDataFrame(rows, "transaction_id string, txn_timestamp timestamp, status string, merchant_name string").withColumns(
+        {"user_id": F.lit("U"), "currency": F.lit("USD"), "amount": F.lit(5.0), "amount_usd": F.lit(5.0)})
+    assert {tuple(r)[:3] for r in double_charge_screen(silver).collect()} == {("c", "b", 0), ("a", "c", 600)}
