@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.bpe import encode_texts
 from paylake.llm.decontamination import benchmark_overlaps
+from paylake.llm.guess_cost import learn_words
 from paylake.llm.language import identify_languages, train_on_documents
 from paylake.llm.language_model import score_texts
 from paylake.llm.minhash import near_duplicates
@@ -76,7 +77,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, all spans, and a digest of those in known formats."""
-    found = find_secrets(_table(spark, tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents")
+    found = find_secrets(docs, words=learn_words(docs))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
