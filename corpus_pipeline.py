@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.bpe import encode_texts
 from paylake.llm.decontamination import benchmark_overlaps
+from paylake.llm.guess_cost import learn_words
 from paylake.llm.minhash import near_duplicates
 from paylake.llm.quality import judge_quality
 from paylake.llm.secret_spans import find_secrets
@@ -47,7 +48,8 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Replace secrets inside the texts; every document stays."""
     numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # other columns may have any name
     text = numbered.columns[docs.columns.index("text")]
-    found = find_secrets(numbered, text, keep=tuple(c for c in numbered.columns if c != text), redacted=True)
+    found = find_secrets(numbered, text, keep=tuple(c for c in numbered.columns if c != text), redacted=True,
+                         words=learn_words(docs))
     named = found.withColumnRenamed("redacted", text).select(*numbered.columns).toDF(*docs.columns)
     return named.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
