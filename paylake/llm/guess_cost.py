@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.batches import map_batches, slices
+from paylake.plans.staging import StagingArea, stage
 
 #: Passwords and parts of them that guessers try first, commonest first.
 COMMON_WORDS = (
@@ -102,7 +103,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_words(docs: DataFrame, text: str = "text", size: int = 50_000) -> Dictionary:
     """A dictionary of the ``size`` commonest words (3 letters or more) of all texts; equally common ones in alphabetical order."""
     counts = map_batches(docs.select(F.col(text).alias("text")), _count_words, "word string, n long")
-    common = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
+    area = StagingArea(docs.sparkSession)
+    counts = stage(docs.sparkSession, counts.groupBy("word").agg(F.sum("n").alias("n")), "words", area)
+    # A rough count that few more than `size` words reach, so that no task sends `size` words of its own.
+    level, least, found = F.floor(4 * F.log2("n")), 0, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        least, found = row.level, found + row.words
+        if found >= size:
+            break
+    common = counts.where(level >= least).orderBy(F.desc("n"), "word").limit(size).collect()
+    area.clear()
     return Dictionary(row.word for row in common)
 
 
