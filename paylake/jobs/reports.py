@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.operators import affinity, audit, customers, faults, history, metrics, reports, sketches, velocity, windows
+from paylake.operators import affinity, audit, customers, faults, history, metrics, reports, risk, sketches, velocity, windows
 from paylake.plans.inputs import Inputs, outcomes, validated
 from paylake.plans.layers import flag_records
 from paylake.plans.refresh import lakehouse_for
@@ -210,6 +210,12 @@ def merchant_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.merchant_category_drift(f.silver, inputs.merchants)
 
 
+def transaction_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silver transaction with what was known about its card holder and merchant before it."""
+    used = ["transaction_id", "user_id", "merchant_name", "txn_timestamp", "amount_usd", "status"]
+    return risk.transaction_risk_features(stage(spark, _silver(spark, tables_dir).select(*used), "risk-inputs"))
+
+
 # -- history --------------------------------------------------------------------------
 
 def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:

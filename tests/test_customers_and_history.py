@@ -16,6 +16,7 @@ from paylake.operators.customers import card_holder_scores, double_charge_screen
 from paylake.operators.history import daily_kpi_restatements, silver_versions
 from paylake.operators.quality import DEFAULT_RULES
 from paylake.operators.reports import weekly_cohort_retention
+from paylake.operators.risk import transaction_risk_features
 from paylake.operators.velocity import user_velocity_alerts
 from paylake.plans.layers import flag_records
 from tests.compare import assert_same_rows
@@ -23,7 +24,7 @@ from tests.rows import bronze
 
 RATES = Rates.of({"EUR": "1.08"})
 JOBS = ["related_merchants", "user_velocity_alerts", "silver_version_history", "daily_kpi_restatements", "weekly_cohort_retention",
-        "rolling_active_users", "card_holder_scores"]
+        "rolling_active_users", "card_holder_scores", "transaction_risk_features"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -122,3 +123,27 @@ def test_third_charge_follows_the_second(spark):
     silver = spark.createDataFrame(rows, "transaction_id string, txn_timestamp timestamp, status string, merchant_name string").withColumns(
         {"user_id": F.lit("U"), "currency": F.lit("USD"), "amount": F.lit(5.0), "amount_usd": F.lit(5.0)})
     assert {tuple(r)[:3] for r in double_charge_screen(silver).collect()} == {("c", "b", 0), ("a", "c", 600)}
+
+
+def test_risk_features_see_only_earlier_transactions(spark):
+    start, day = dt.datetime(2024, 1, 1), 86400
+    random = np.random.default_rng(6)
+    moments = [0, 0, 5, day, day + 5, day + 6, *random.integers(0, 4 * day, 200).tolist(), *[2 * day] * 30]
+    rows = [(f"T{i}", "busy" if i % 3 else f"U{i % 5}", [None, "M", "m"][i % 7 % 3], start + dt.timedelta(seconds=s), float(i) + 0.25,
+             "failed" if i % 4 == 0 else "completed") for i, s in enumerate(moments)]
+
+    def described(row, others):
+        _, user, merchant, at, _, _ = row
+        mine = [r for r in others if r[1] == user and r[3] < at]
+        recent = [r for r in mine if at - r[3] <= dt.timedelta(days=1)]
+        there = [r for r in others if r[2] == merchant and r[3] < at]
+        total = round(sum(r[4] for r in mine) * 100)
+        return (row[0], user, at, len(mine), (2 * total + len(mine)) // (2 * len(mine)) / 100 if mine else None,
+                (at - max(r[3] for r in mine)).total_seconds() if mine else None, len(recent), sum(r[4] for r in recent),
+                all(r[2] != merchant for r in mine), len(there), sum(r[5] == "failed" for r in there))
+
+    schema = "transaction_id string, user_id string, merchant_name string, txn_timestamp timestamp, amount_usd double, status string"
+    for hours in (1, 24):
+        got = transaction_risk_features(spark.createDataFrame(rows, schema), slice_hours=hours)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(described(r, rows) for r in rows)
+    assert transaction_risk_features(spark.createDataFrame([], schema)).count() == 0
