@@ -15,7 +15,7 @@ from paylake.operators.quality import Rule, accepted, apply_rules, deduplicate,
 from paylake.schema import (BRONZE_TABLE, DAILY_KPI_TABLE, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE,
                             SILVER_TABLE, SPLIT_REPORT_TABLE)
 from paylake.sources.catalog import Lakehouse
-from paylake.sources.landing import read_landing
+from paylake.sources.landing import read_changing_landing, read_landing
 
 
 def flag_records(bronze: DataFrame, rates: Rates, rules: list[Rule], run_at: Column | None = None) -> DataFrame:
@@ -45,15 +45,17 @@ def silver_frames(bronze: DataFrame, rates: Rates, rules: list[Rule],
 # -- table-writing layers -------------------------------------------------------------
 
 def build_bronze(spark: SparkSession, lake: Lakehouse, landing_root: str,
-                 relative_to: str | None = None) -> DataFrame:
+                 relative_to: str | None = None, changing_columns: bool = False) -> DataFrame:
     """Ingest every CSV file under ``landing_root`` into the bronze table.
 
     Rows are kept exactly as landed, with ``_source_file`` and one
     ``_ingest_timestamp`` for the run.  The table is replaced atomically (never
-    dropped first) and the write is logged.
+    dropped first) and the write is logged.  With ``changing_columns`` the files may
+    differ in their columns, and the table gets every column that any of them has.
     """
     at = F.lit(spark.sql("SELECT current_timestamp() AS t").first()["t"])
-    bronze = read_landing(spark, landing_root, relative_to=relative_to, ingest_at=at)
+    read = read_changing_landing if changing_columns else read_landing
+    bronze = read(spark, landing_root, relative_to=relative_to, ingest_at=at)
     lake.write(bronze, BRONZE_TABLE)
     return lake.read(BRONZE_TABLE)
 

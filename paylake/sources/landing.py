@@ -7,6 +7,15 @@ files; only ``.csv`` files are data.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +110,50 @@ def read_landing(spark: SparkSession, root: str, relative_to: str | None = None,
     return df.select(*fields, stamp.cast("timestamp").alias("_ingest_timestamp"), source_file(spark, relative_to).alias("_source_file"))
 
 
+def _first_lines(batches):
+    """Arrow function: each file's path with the column names in its first line, in lower case.  Only the start of a file is read."""
+    for batch in batches:
+        paths, headers = batch.column("path").to_pylist(), []
+        for path in paths:
+            filesystem, name = FileSystem.from_uri(quote(path, safe="/:@"))
+            with io.TextIOWrapper(filesystem.open_input_file(name), encoding="utf-8-sig", newline="") as lines:
+                headers.append([column.strip().lower() for column in next(csv.reader(lines), [])])
+        yield pa.record_batch({"path": pa.array(paths, pa.string()), "header": pa.array(headers, pa.list_(pa.string()))})
+
+
+def read_changing_landing(spark: SparkSession, root: str, relative_to: str | None = None, columns: list[str] = RAW_COLUMNS,
+                          ingest_at: Column | None = None) -> DataFrame:
+    """Read CSV files whose columns were reordered, renamed in case, dropped or added over time as one set of bronze rows.
+
+    Fields go to the columns that their file's header names, ignoring case.  The result has ``columns``, then every
+    other column that any header names, in text order; a column is NULL for files without it.  Files are read together
+    with all others of the same header, so there is one scan for each layout and none for each file.  A header that
+    names a column twice is an error.  Files without a first line hold no rows.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root).select("path"))
+    layouts = defaultdict(list)
+    for path, header in files.mapInArrow(_first_lines, "path string, header array<string>").toLocalIterator():
+        layouts[tuple(header)].append(path)
+    layouts.pop((), None)
+    for header, paths in layouts.items():
+        if len(set(header)) < len(header):
+            raise ValueError(f"{paths[0]} names a column twice: {', '.join(header)}")
+    added = sorted({name for header in layouts for name in header} - set(columns))
+    stamp = (ingest_at if ingest_at is not None else F.current_timestamp()).cast("timestamp").alias("_ingest_timestamp")
+
+    def read(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        rows = (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _NULL_SENTINEL).option("emptyValue", "")
+                .csv([re.sub(r"([\\*?{}\[\]])", r"\\\1", path) for path in paths]))  # a path is no pattern
+        field = lambda name: F.when(F.col(f"`{name}`") != _NULL_SENTINEL, F.col(f"`{name}`")) if name in header else F.lit(None).cast("string")
+        return rows.select(*[field(name).alias(name) for name in (*columns, *added)], stamp, source_file(spark, relative_to).alias("_source_file"))
+
+    if not layouts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns])).select(
+            "*", stamp, F.lit(None).cast("string").alias("_source_file"))
+    return reduce(DataFrame.unionAll, [read(header, paths) for header, paths in sorted(layouts.items())])
+
+
 def write_landing(df: DataFrame, root: str, batch_col: str = "landing_batch",
                   max_records_per_file: int = 0) -> None:
     """Write records as headered CSV, one folder per batch value.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylake.schema import RAW_COLUMNS
-from paylake.sources.landing import read_landing, write_landing
+from paylake.sources.landing import read_changing_landing, read_landing, write_landing
 
 # Made-up landing records with deliberately dirty text.
 DIRTY = [
@@ -89,3 +89,24 @@ def test_listing_a_live_landing_zone(spark, scratch):
                      "landing/batch_01/readme.txt"]
     inv = {r.landing_batch: (r.csv_files, r.csv_bytes) for r in landing_inventory(listing).collect()}
     assert inv["batch_00"][0] == 2 and inv["batch_01"] == (1, len(header))
+
+
+def test_columns_that_change_over_time(spark, scratch):
+    files = {"batch_00/a.csv": 'id,amount\n1," 2,5 "\n2,\n', "batch_01/b [1] +é.csv": "AMOUNT,Id\n7,3\n", "batch_01/c.csv": 'id,Channel\n4,""\n',
+             "batch_02/header only.csv": "id,note\n", "batch_02/empty.csv": "", "batch_02/d.txt": "id\n9\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+    rows = read_changing_landing(spark, scratch, relative_to=scratch, columns=["amount", "id"])
+    assert rows.columns == ["amount", "id", "channel", "note", "_ingest_timestamp", "_source_file"]
+    assert sorted(tuple(r) for r in rows.drop("_ingest_timestamp").fillna("-").collect()) == [
+        (" 2,5 ", "1", "-", "-", "batch_00/a.csv"), ("-", "2", "-", "-", "batch_00/a.csv"), ("-", "4", "", "-", "batch_01/c.csv"),
+        ("7", "3", "-", "-", "batch_01/b [1] +é.csv")]
+
+
+def test_a_column_named_twice_is_refused(spark, scratch):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as out:
+        out.write("id,ID\n1,2\n")
+    with pytest.raises(ValueError, match="twice"):
+        read_changing_landing(spark, scratch)
