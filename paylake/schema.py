@@ -51,4 +51,5 @@ MERCHANT_DAILY_TABLE = "gold_merchant_agg"
 DAILY_KPI_TABLE = "gold_daily_kpis"
 SILVER_HISTORY_TABLE = "silver_history"
 SPLIT_REPORT_TABLE = "silver_split_report"
+LOAD_REPORT_TABLE = "silver_load_report"
 LAYER_TABLES = [BRONZE_TABLE, SILVER_TABLE, QUARANTINE_TABLE, MERCHANT_DAILY_TABLE, DAILY_KPI_TABLE]

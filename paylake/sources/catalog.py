@@ -139,6 +139,11 @@ class Lakehouse:
         latest = self._latest(table)
         return -1 if latest is None else latest["version"]
 
+    def row_count(self, table: str) -> int:
+        """The table's rows after its last write."""
+        latest = self._latest(table)
+        return 0 if latest is None else latest["num_output_rows"]
+
     def partitioning(self, table: str) -> list[str] | None:
         """The columns that the table is partitioned by; None if it does not exist."""
         latest = self._latest(table)
