@@ -21,12 +21,13 @@ from paylake.operators.cleaning import Rates
 from paylake.operators.quality import Rule
 from paylake.plans.incremental import merge_silver, refresh_gold
 from paylake.plans.layers import flag_records
-from paylake.plans.staging import StagingArea
+from paylake.plans.staging import StagingArea, stage
 from paylake.schema import BRONZE_TABLE, LANDING_SCHEMA
 from paylake.sources.catalog import Lakehouse
 from paylake.sources.landing import CSV_OPTIONS, _NULL_SENTINEL, source_file
 
 MONITOR_TABLE = "landing_quality_monitor"
+COUNTS_TABLE = "landing_quality_counts"
 
 
 def landing_stream(spark: SparkSession, landing_root: str, relative_to: str | None = None,
@@ -107,14 +108,28 @@ def maintain_silver_and_gold(spark: SparkSession, lake: Lakehouse, landing_root:
     _run(landing_stream(spark, landing_root, relative_to, max_files_per_trigger), checkpoint, handle)
 
 
+def _report_batches(spark: SparkSession, lake: Lakehouse, key: str, complete: Column | None = None) -> None:
+    """Put the counted batches that are ``complete`` into the monitor table, unless it has them with the same counts."""
+    counts = lake.read(COUNTS_TABLE)
+    rows = (counts if complete is None else counts.where(complete)).select(
+        "landing_batch", "rows", "failing_rows", pct(F.col("failing_rows"), F.col("rows"), 2).alias("failing_pct"))
+    area = StagingArea(spark)
+    try:
+        new = stage(spark, rows.subtract(lake.read(MONITOR_TABLE)) if lake.exists(MONITOR_TABLE) else rows, "monitor-rows", area)
+        if not new.isEmpty():
+            lake.replace_partitions(new, MONITOR_TABLE, ["landing_batch"], source_batch=key)
+    finally:
+        area.clear()
+
+
 def monitor_quarantine(spark: SparkSession, lake: Lakehouse, landing_root: str, checkpoint: str,
                        rates: Rates, rules: list[Rule], relative_to: str | None = None,
                        max_files_per_trigger: int = 8) -> None:
-    """Keep per-landing-batch row and failing-row counts current as files arrive.
+    """Report every landing batch's rows and failing rows once the batch is complete.
 
-    A stateful streaming aggregation (state kept in the checkpoint) emits the
-    updated totals of every batch folder touched by a micro-batch; those rows
-    replace the folder's previous row in the monitor table.
+    A stateful streaming aggregation (state kept in the checkpoint) keeps the running totals of every batch folder in a
+    table of their own.  A batch is complete when a later one has begun, or when no landed file is left to read, and
+    then gets its one row in the monitor table.  A file that lands in an old folder afterwards corrects that row.
     """
     rows = landing_stream(spark, landing_root, relative_to, max_files_per_trigger)
     flagged = flag_records(rows.withColumn("_ingest_timestamp", F.current_timestamp()), rates, rules)
@@ -123,8 +138,10 @@ def monitor_quarantine(spark: SparkSession, lake: Lakehouse, landing_root: str,
     tag = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("landing_batch", "rows", "failing_rows",
-                           pct(F.col("failing_rows"), F.col("rows"), 2).alias("failing_pct"))
-        lake.replace_partitions(out, MONITOR_TABLE, ["landing_batch"], source_batch=f"{tag}:{batch_id}")
+        lake.replace_partitions(batch, COUNTS_TABLE, ["landing_batch"], source_batch=f"{tag}:{batch_id}")
+        newest = lake.read(COUNTS_TABLE).agg(F.max("landing_batch")).first()[0]
+        _report_batches(spark, lake, f"{tag}:{batch_id}", F.col("landing_batch") < F.lit(newest))
 
     _run(counts, checkpoint, handle, output_mode="update")
+    if lake.exists(COUNTS_TABLE):
+        _report_batches(spark, lake, f"{tag}:all")

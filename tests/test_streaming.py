@@ -82,3 +82,23 @@ def test_quarantine_monitor_counts_each_batch(spark, scratch):
     got = sorted(tuple(r) for r in lake.read(streams.MONITOR_TABLE).select(
         "landing_batch", "rows", "failing_rows", "failing_pct").collect())
     assert got == [("batch_00", 3, 2, 66.67), ("batch_01", 1, 1, 100.0)]
+
+
+def test_quarantine_monitor_reports_a_batch_once_it_is_complete(spark, scratch, monkeypatch):
+    for name in ("batch_00/a.csv", "batch_00/b.csv", "batch_00/c.csv", "batch_01/d.csv"):
+        put(scratch, f"landing/{name}", [line(name), line(name, amount="-3")])
+        later = time.time() + 10 * len(name) + ord(name[-5])
+        os.utime(f"{scratch}/landing/{name}", (later, later))
+    lake = Lakehouse(spark, f"monitor_once_test_{abs(hash(scratch)) % 10**8}", scratch + "/lake")
+    written, replace = [], lake.replace_partitions
+
+    def noted(rows, table, *args, **options):
+        if table == streams.MONITOR_TABLE:
+            written.extend(tuple(r) for r in rows.orderBy("landing_batch").collect())
+        return replace(rows, table, *args, **options)
+
+    monkeypatch.setattr(lake, "replace_partitions", noted)
+    for _ in range(2):
+        streams.monitor_quarantine(spark, lake, scratch + "/landing", scratch + "/ckpt", RATES, DEFAULT_RULES,
+                                   relative_to=scratch, max_files_per_trigger=1)
+        assert written == [("batch_00", 6, 3, 50.0), ("batch_01", 2, 1, 50.0)]
