@@ -26,7 +26,7 @@ def stage(spark: SparkSession, df: DataFrame, label: str, area: "StagingArea | N
     df.write.mode("errorifexists").parquet(path)
     if area is not None:
         area.paths.append(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 class StagingArea:

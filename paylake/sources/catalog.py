@@ -17,8 +17,9 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,9 +243,11 @@ class Lakehouse:
         return rows
 
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str],
-                           source_batch: str | None = None, emptied: DataFrame | None = None) -> int:
+                           source_batch: str | None = None, emptied: Sequence[Row] = (), added: int | None = None) -> int:
         """Rewrite only the partitions present in ``df`` and clear those listed in ``emptied``; others stay untouched.
 
+        ``added`` says how many rows the table gains, if that is known; without it all files' row counts are read.
+
         The table must have been written partitioned by ``partition_by``.  Old partitions are removed before the new
         ones take their place, so a stop in between leaves some missing: keep ``df`` in storage until the write is
         logged, and write it again after a stop.
@@ -255,11 +258,11 @@ class Lakehouse:
         location = latest["location"]
         (_rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
-        for row in emptied.select(*partition_by).distinct().collect() if emptied is not None else []:
+        for row in emptied:
             # An empty file takes the place of the partition's rows.
             folder = "/".join(f"{c}={_HIVE_NULL if row[c] is None else row[c]}" for c in partition_by)
             df.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{location}/{folder}")
-        rows = self._count(location)
+        rows = self._count(location) if added is None else latest["num_output_rows"] + added
         self._append_log(table, latest["version"] + 1, "merge", rows, location, partition_by, source_batch)
         return rows
 
