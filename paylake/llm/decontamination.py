@@ -6,15 +6,14 @@ passage is found when its sentences stand in another order.
 
 Running (Karp-Rabin) hashes of all windows of the least length are the seeds.  A filter of bounded size, built
 from the benchmark's seeds, drops nearly all of a document's windows where they are read; the rest meet the
-benchmark in a join.  A tile is a chain of seeds that advance together, so no text is needed again.
+benchmark in a join.  Only pairs whose shared seeds could cover enough of the item are tiled.  A tile is a chain of
+seeds that advance together, so no text is needed again.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -80,56 +79,86 @@ def _document_seeds(filled: np.ndarray, bits: int, short: list[int]):
                 text = np.searchsorted(begin, hits, "right") - 1
                 long = words[text] >= TILE
                 hits, text = hits[long], text[long]
-                yield pa.record_batch({"row_key": part.column("row_key").take(pa.array(text)),
-                                       "at": pa.array(hits - begin[text], pa.int64()), "seed": pa.array(seeds[hits])})
+                yield _by_document(part, TILE, text, hits - begin[text], seeds[hits])
                 for width in short:
                     text, at, seeds = _short_seeds(part, width)
                     a, b = _filter_places(seeds, bits)
                     hit = flags[a] & flags[b]
-                    yield pa.record_batch({"row_key": part.column("row_key").take(pa.array(text[hit])),
-                                           "at": pa.array(at[hit], pa.int64()), "seed": pa.array(seeds[hit])})
+                    order = np.lexsort((at[hit], text[hit]))
+                    yield _by_document(part, width, text[hit][order], at[hit][order], seeds[hit][order])
     return run
 
 
-def tiles(matches: set[tuple[int, int]], least: int = TILE) -> list[tuple[int, int, int]]:
-    """Greedy tiling of the matches (places in document and item where seeds agree): length and places of each tile.
+def _by_document(batch: pa.RecordBatch, width: int, text: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> pa.RecordBatch:
+    """A row for each text that has seeds, with their places and hashes in order."""
+    texts, first = np.unique(text, return_index=True)
+    offsets = pa.array(np.append(first, len(text)), pa.int32())
+    return pa.record_batch({"row_key": batch.column("row_key").take(pa.array(texts)), "width": pa.array(np.full(len(texts), width), pa.int64()),
+                            "at": pa.ListArray.from_arrays(offsets, pa.array(at, pa.int64())), "found": pa.ListArray.from_arrays(offsets, pa.array(seeds))})
 
-    The longest tile is taken first; among equals, the first in the document, then in the item.
+
+def _longest_tiles(at: np.ndarray, seeds: np.ndarray, item_at: np.ndarray, item_seeds: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """The longest tiles, all of one length, that don't overlap: those first in the document, then in the item.
+
+    One pass over the document's seeds keeps the length of the chain that ends at each place of the item, so memory
+    grows with both texts' lengths and not with the number of matches.
+    """
+    order = np.argsort(item_seeds, kind="stable")
+    low, high = (np.searchsorted(item_seeds[order], seeds, side).tolist() for side in ("left", "right"))
+    chains = np.zeros(item_at[-1] + 3, np.int64)  # at q + 1: seeds in the chain that ends at the item's place q
+    taken = np.zeros(item_at[-1] + least, bool)
+    last, longest, end, found = -2, 0, 0, []
+    for place, a, b in [*zip(at.tolist(), low, high), (-1, 0, 0)]:
+        here = item_at[order[a:b]] + 1
+        grown = np.zeros_like(chains)
+        follows = place == last + 1
+        grown[here] = chains[here - 1] + 1 if follows else 1
+        ended = np.flatnonzero(chains[:-1] * (grown[1:] == 0) if follows else chains)
+        sizes = chains[ended]
+        if len(ended) and sizes.max() >= longest:
+            if sizes.max() > longest:
+                longest, end, found = int(sizes.max()), 0, []
+                taken[:] = False
+            words, start = longest + least - 1, last - longest + 1
+            starts = ended[sizes == longest] - longest
+            free = starts[~(taken[starts] | taken[starts + words - 1])]
+            if start >= end and len(free):
+                found.append((words, start, int(free[0])))
+                taken[free[0]:free[0] + words] = True
+                end = start + words
+        chains, last = grown, place
+    return found
+
+
+def tiles(at: np.ndarray, seeds: np.ndarray, item_seeds: np.ndarray, least: int = TILE) -> list[tuple[int, int, int]]:
+    """Greedy tiling of a document and an item: length and places (in document and item) of each tile.
+
+    Seeds are hashes of ``least`` words; ``at`` has the places of the document's, in order.  The longest tile is taken
+    first; among equals, the first in the document, then in the item.
     """
-    runs = []
-    for p, q in matches:
-        if (p - 1, q - 1) not in matches:
-            length = least
-            while (p + length - least + 1, q + length - least + 1) in matches:
-                length += 1
-            runs.append((-length, p, q))
-    heapq.heapify(runs)
-    document, item, found = set(), set(), []
-    while runs:
-        length, p, q = heapq.heappop(runs)
-        free = [p + i not in document and q + i not in item for i in range(-length)]
-        if all(free):
-            found.append((-length, p, q))
-            document.update(range(p, p - length))
-            item.update(range(q, q - length))
-            continue
-        at = 0
-        for open_, part in groupby(free):  # what earlier tiles leave of this run
-            size = len(list(part))
-            if open_ and size >= least:
-                heapq.heappush(runs, (-size, p + at, q + at))
-            at += size
+    item_at, found = np.arange(len(item_seeds)), []
+    while len(at) and len(item_at):
+        longest = _longest_tiles(at, seeds, item_at, item_seeds[item_at], least)
+        if not longest:
+            break
+        found += longest
+        covered, item_covered = np.zeros(at[-1] + least, bool), np.zeros(len(item_seeds) + least, bool)
+        for words, p, q in longest:  # no later tile may hold a seed that reaches into these
+            covered[max(p - least + 1, 0):p + words] = True
+            item_covered[max(q - least + 1, 0):q + words] = True
+        left = ~covered[at]
+        at, seeds, item_at = at[left], seeds[left], item_at[~item_covered[item_at]]
     return found
 
 
 def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function over rows sorted by document and item: what the tiles cover of the item."""
-    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("row_key", "item", "item_words", "at", "item_at"))))
-    for (document, item, words), matches in groupby(rows, key=lambda row: row[:3]):
-        found = tiles({row[3:] for row in matches}, min(TILE, words))
-        yield pa.record_batch({"row_key": pa.array([document], pa.int64()), "item": pa.array([item], pa.int64()),
-                               "item_words": pa.array([words], pa.int64()), "n_tiles": pa.array([len(found)], pa.int64()),
-                               "covered": pa.array([sum(t[0] for t in found)], pa.int64())})
+    """Arrow function over pairs of a document and an item: what the tiles cover of the item."""
+    for batch in batches:
+        at, seeds, item_seeds = (batch.column(c) for c in ("at", "found", "seeds"))
+        found = [tiles(*(column[i].values.to_numpy() for column in (at, seeds, item_seeds)), width)
+                 for i, width in enumerate(batch.column("width").to_pylist())]
+        yield pa.record_batch({c: batch.column(c) for c in ("row_key", "item", "item_words")} | {
+            "n_tiles": pa.array([len(f) for f in found], pa.int64()), "covered": pa.array([sum(t[0] for t in f) for f in found], pa.int64())})
 
 
 def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
@@ -138,16 +167,17 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     Returns a row for each such document and item: ``id``, ``row_key`` (hash of id and text), ``item_id``,
     ``item_words``, ``covered`` (words in tiles) and ``n_tiles``.  Words are runs of letters and digits, lower-cased
-    (A-Z); in scripts without spaces, such as Chinese, each character is a word.  
+    (A-Z); in scripts without spaces, such as Chinese, each character is a word.
     Items of fewer than five words match where a document has all their words in a row.  NULL and empty texts hold nothing.
-     Repeated rows of ``docs`` share a row_key and give one row; repeated items are one item.
+    Repeated rows of ``docs`` share a row_key and give one row; repeated items are one item.
     """
     area = StagingArea(spark)
     items = (benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))
              .withColumn("item", F.xxhash64("item_id", "text")).dropDuplicates(["item"]))
-    seeds = stage(spark, map_batches(items.select("item", "text"), _item_seeds, "item bigint, item_words bigint, seeds array<bigint>")
-                  .select("item", "item_words", F.posexplode("seeds").alias("item_at", "seed")), "seeds", area)
-    short = sorted(r.item_words for r in seeds.where(F.col("item_words") < TILE).select("item_words").distinct().collect())
+    sequences = stage(spark, map_batches(items.select("item", "text"), _item_seeds, "item bigint, item_words bigint, seeds array<bigint>")
+                      .withColumn("width", F.least("item_words", F.lit(TILE).cast("long"))), "item-seeds", area)
+    seeds = sequences.select("item", "item_words", "width", F.posexplode("seeds").alias("item_at", "seed"))
+    short = sorted(r.item_words for r in sequences.where(F.col("item_words") < TILE).select("item_words").distinct().collect())
     bits = min(FILTER_BITS, max(10, (64 * seeds.count()).bit_length()))
     mask = (1 << bits) - 1
     filled = (seeds.select(F.explode(F.array(F.col("seed").bitwiseAND(mask), F.shiftright("seed", 32).bitwiseAND(mask))).alias("bit"))
@@ -157,11 +187,16 @@ def benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     places = packed["word"].to_numpy(np.int64)[places // 32] * 32 + places % 32
 
     source = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
-    hits = map_batches(source.select("row_key", "text"), _document_seeds(places, bits, short), "row_key bigint, at bigint, seed bigint")
-    matches = hits.join(seeds, "seed").select("row_key", "item", "item_words", "at", "item_at")
-    together = matches.repartition("row_key", "item").sortWithinPartitions("row_key", "item")
+    hits = stage(spark, map_batches(source.select("row_key", "text"), _document_seeds(places, bits, short),
+                                    "row_key bigint, width bigint, at array<bigint>, found array<bigint>"), "hits", area)
+    shared = hits.select("row_key", "width", F.explode(F.array_distinct("found")).alias("seed")).join(seeds, ["seed", "width"])
+    reached = F.size(F.array_distinct(F.flatten(F.transform(F.collect_set("item_at"), lambda q: F.sequence(q, q + F.col("width") - 1)))))
+    pairs = (shared.groupBy("row_key", "item", "width", "item_words").agg(reached.alias("reached"))
+             .where(F.col("reached") * least.denominator >= F.col("item_words") * least.numerator).select("row_key", "item"))
+    together = pairs.join(sequences, "item").join(hits, ["row_key", "width"])
     covered = stage(spark, map_batches(together, _tile, "row_key bigint, item bigint, item_words bigint, n_tiles bigint, covered bigint")
-                    .where(F.col("covered") * least.denominator >= F.col("item_words") * least.numerator), "covered", area)
+                    .where(F.col("covered") * least.denominator >= F.col("item_words") * least.numerator)
+                    .dropDuplicates(["row_key", "item"]), "covered", area)
     ids = source.select("id", "row_key").join(covered.select("row_key").distinct(), "row_key", "left_semi").distinct()
     result = stage(spark, covered.join(ids, "row_key").join(items.select("item", "item_id"), "item")
                    .select("id", "row_key", "item_id", "item_words", "covered", "n_tiles"), "overlaps")
