@@ -75,3 +75,15 @@ def test_hot_id_is_reduced_before_the_shuffle(spark):
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_columns_that_follow_from_others_are_not_shuffled(spark):
+    setting = "spark.sql.debug.maxToStringFields"
+    spark.conf.set(setting, 200)
+    try:
+        plan = silver_frames(bronze(spark, {}), RATES, DEFAULT_RULES).survivors._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    copies = next(step for step in plan.splitlines() if "Aggregate" in step)
+    assert "merchant_name" in copies
+    assert not [c for c in ("txn_date", "amount_usd", "_silver_timestamp", "dq_valid_amount") if c in copies]
