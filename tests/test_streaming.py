@@ -1,11 +1,13 @@
 """Streaming ingestion and incremental merges resume from their checkpoint and match a full rebuild."""
 
+import datetime as dt
 import os
 import time
 
 from paylake.operators import metrics
 from paylake.operators.cleaning import Rates
 from paylake.operators.quality import DEFAULT_RULES
+from paylake.plans.incremental import _differing_dates
 from paylake.plans.layers import silver_frames
 from paylake.schema import BRONZE_TABLE, DAILY_KPI_TABLE, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE, RAW_COLUMNS, \
     SILVER_TABLE
@@ -102,3 +104,21 @@ def test_quarantine_monitor_reports_a_batch_once_it_is_complete(spark, scratch,
         streams.monitor_quarantine(spark, lake, scratch + "/landing", scratch + "/ckpt", RATES, DEFAULT_RULES,
                                    relative_to=scratch, max_files_per_trigger=1)
         assert written == [("batch_00", 6, 3, 50.0), ("batch_01", 2, 1, 50.0)]
+
+
+def test_merges_follow_the_landing_batches_not_their_files(spark, scratch):
+    for batch in range(3):
+        for part in range(4):
+            put(scratch, f"landing/batch_{batch:02d}/{part}.csv", [line(f"T{batch}-{part}")])
+    assert streams.files_of_batches(spark, scratch + "/landing", 2) == 8
+
+
+def test_dates_differ_where_a_value_moves_to_another_column(spark):
+    columns = "txn_date date, country string, status string"
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    before = spark.createDataFrame([(day, "x", None), (other, "a", "b"), (other, "a", "b")], columns)
+    after = spark.createDataFrame([(other, "a", "b"), (other, "a", "b"), (day, None, "x")], columns)
+    differing = _differing_dates(before, after, before.columns)
+    assert [tuple(r) for r in differing.collect()] == [(day, 0)]
+    plan = differing._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Exchange" in step and "country" in step]
