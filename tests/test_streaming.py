@@ -1,13 +1,14 @@
 """Streaming ingestion and incremental merges resume from their checkpoint and match a full rebuild."""
 
 import datetime as dt
+import glob
 import os
 import time
 
 from paylake.operators import metrics
 from paylake.operators.cleaning import Rates
 from paylake.operators.quality import DEFAULT_RULES
-from paylake.plans.incremental import _differing_dates
+from paylake.plans.incremental import _differing_dates, _on
 from paylake.plans.layers import silver_frames
 from paylake.schema import BRONZE_TABLE, DAILY_KPI_TABLE, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE, RAW_COLUMNS, \
     SILVER_TABLE
@@ -122,3 +123,14 @@ def test_dates_differ_where_a_value_moves_to_another_column(spark):
     assert [tuple(r) for r in differing.collect()] == [(day, 0)]
     plan = differing._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in plan.splitlines() if "Exchange" in step and "country" in step]
+
+
+def test_only_the_asked_dates_are_read(spark, scratch):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2)), (3, None)], "id int, txn_date date")
+    rows.write.partitionBy("txn_date").parquet(f"{scratch}/table")
+    for path in glob.glob(f"{scratch}/table/txn_date=2024-01-02/*.parquet"):
+        with open(path, "w") as file:
+            file.write("made up for this test: whoever reads this date fails")
+    table = spark.read.schema(rows.schema).parquet(f"{scratch}/table")
+    assert {r.id for r in table.transform(_on(rows.where("id != 2"))).collect()} == {1, 3}
+    assert table.transform(_on(rows.limit(0))).collect() == []
