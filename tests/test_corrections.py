@@ -16,6 +16,7 @@ from paylake.plans.layers import silver_frames
 from paylake.plans.refresh import write_layers
 from paylake.schema import (BRONZE_TABLE, DAILY_KPI_TABLE, LAYER_TABLES, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE, SILVER_TABLE,
                             SPLIT_REPORT_TABLE)
+from paylake.session import shared_dir
 from paylake.sources.catalog import Lakehouse
 from tests.compare import RUN_TIME_COLUMNS
 from tests.rows import bronze
@@ -75,6 +76,17 @@ def test_merge_stopped_between_removing_and_replacing_a_date(spark, scratch, mon
     assert {t: _rows(later.read(t)) for t in LAYER_TABLES[1:]} == {t: want[t] for t in LAYER_TABLES[1:]}
 
 
+def test_gold_is_refreshed_from_silver_without_a_copy(spark, scratch):
+    lake = _lake(spark, scratch)
+    first = bronze(spark, *FIRST)
+    dates = merge_silver(spark, lake, first, RATES, DEFAULT_RULES, "run:0")
+    staged = lambda: set(os.listdir(shared_dir(spark).removeprefix("file:") + "/staged"))
+    before = staged()
+    refresh_gold(spark, lake, dates, "run:0")
+    assert staged() == before
+    assert _rows(lake.read(DAILY_KPI_TABLE)) == _expected(first, RATES, DEFAULT_RULES)[DAILY_KPI_TABLE]
+
+
 def test_dates_without_changes_keep_their_files(spark, scratch):
     lake = _lake(spark, scratch)
     merge_silver(spark, lake, bronze(spark, *FIRST), RATES, DEFAULT_RULES, "run:0")
