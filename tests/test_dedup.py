@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from paylake.operators.cleaning import Rates, clean_transactions
 from paylake.operators.quality import DEFAULT_RULES, apply_rules, deduplicate
-from paylake.plans.layers import silver_frames
+from paylake.plans.layers import silver_frames, survivors
 from tests.rows import BASE, bronze
 
 RATES = Rates.of({"EUR": "1.08"})
@@ -87,3 +87,16 @@ def test_columns_that_follow_from_others_are_not_shuffled(spark):
     copies = next(step for step in plan.splitlines() if "Aggregate" in step)
     assert "merchant_name" in copies
     assert not [c for c in ("txn_date", "amount_usd", "_silver_timestamp", "dq_valid_amount") if c in copies]
+
+
+def test_only_copies_of_repeated_ids_are_compared(spark):
+    """Records whose id came once, or that have none, reach the result without a shuffle; the result stays the same."""
+    rows = bronze(spark, {"transaction_id": "X", "status": "pending"}, {"transaction_id": "X", "_source_file": "landing/batch_01/b.csv"},
+                  {"transaction_id": "Y", "amount": "-1"}, {"transaction_id": "Y"}, {"transaction_id": None}, {"transaction_id": None}, {}, {})
+    at = F.lit("2024-01-03").cast("timestamp")
+    listed, shuffled, too_many = (survivors(rows, RATES, DEFAULT_RULES, at, listed=n) for n in (5, 0, 1))
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Aggregate") and plan.count("Aggregate") == 1
+    expected = sorted(map(str, shuffled.collect()))
+    assert len(expected) == 6
+    assert sorted(map(str, listed.collect())) == sorted(map(str, too_many.collect())) == expected
