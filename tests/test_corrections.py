@@ -12,7 +12,7 @@ from paylake.operators.quality import DEFAULT_RULES
 from paylake.plans.corrections import erase_card_holders, repaired, replay_quarantine
 from paylake.plans.incremental import merge_silver, refresh_gold
 from paylake.plans.inputs import Inputs
-from paylake.plans.layers import silver_frames
+from paylake.plans.layers import rows_of, silver_frames
 from paylake.plans.refresh import write_layers
 from paylake.schema import (BRONZE_TABLE, DAILY_KPI_TABLE, LAYER_TABLES, MERCHANT_DAILY_TABLE, QUARANTINE_TABLE, SILVER_TABLE,
                             SPLIT_REPORT_TABLE)
@@ -152,3 +152,12 @@ def test_replay_moves_repaired_rows_once(spark, odd_dir, scratch):
     assert {r[0]: r[1] for r in report} == {"accepted": len(accepted + want), "quarantined": len(left)}
     assert replay_quarantine(spark, lake, inputs.rates, inputs.rules).count() == 0
     assert _rows(lake.read(SILVER_TABLE)) == sorted(accepted + want)
+
+
+def test_rows_of_other_ids_are_dropped_before_the_shuffle(spark):
+    rows = bronze(spark, {}, {}, {"transaction_id": None}, {"transaction_id": "T1", "amount": "2"})
+    ids = spark.createDataFrame([("T1",), ("T9",)], "transaction_id string")
+    few, many = rows_of(rows, ids), rows_of(rows, ids, listed=1)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (few, many)]
+    assert ["xxhash64" in plan for plan in plans] == [True, False]
+    assert sorted(r.amount for r in few.collect()) == sorted(r.amount for r in many.collect()) == ["10.00", "2"]
