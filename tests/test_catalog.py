@@ -62,3 +62,24 @@ def test_replace_partitions_touches_only_given_dates(spark, scratch):
     lake.replace_partitions(spark.createDataFrame([(d2, 20)], "txn_date date, v int"), "g", ["txn_date"])
     assert sorted((r.txn_date, r.v) for r in lake.read("g").collect()) == [(d1, 1), (d2, 20)]
     assert lake.read("g").columns == ["txn_date", "v"]
+
+
+def test_one_pass_fills_several_tables(spark, scratch):
+    """Rows are computed once for all tables, and a table that gets none can still be read."""
+    lake = Lakehouse(spark, f"split_{abs(hash(scratch)) % 10**8}", scratch + "/lake")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def even(n):
+        computed.add(1)
+        return n % 2 == 0
+
+    rows = spark.range(10).select("id", F.expr("date_add(DATE'2024-01-01', CAST(id % 3 AS INT))").alias("day"), even("id").alias("even"))
+    for part, counts in (rows, (5, 5, 0)), (rows.where("id % 2 = 0"), (5, 0, 0)):
+        tables = {"evens": (F.col("even"), ["id", "day"]), "odds": (~F.col("even"), ["day", "id", "even"]), "none": (F.lit(False), ["id", "day"])}
+        assert lake.write_split(part, tables, ["day"]) == dict(zip(tables, counts))
+        assert [lake.read(name).count() for name in tables] == [lake.row_count(name) for name in tables] == list(counts)
+        assert [lake.read(name).columns for name in tables] == [columns for _, columns in tables.values()]
+        assert dict(lake.read("odds").dtypes)["day"] == "date"
+    assert computed.value == 15
+    assert sorted(r.id for r in lake.read("evens").collect()) == [0, 2, 4, 6, 8]
