@@ -40,3 +40,19 @@ def test_landing_filters_reach_the_scan(spark, sf001):
     df = Inputs(spark, sf001).landed_scan.where(F.col("landing_batch") == "batch_03").select("amount")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(landing_batch), EqualTo(landing_batch,batch_03)]" in plan
+
+
+def test_saved_changes_are_put_into_tables_without_a_shuffle(spark, scratch, monkeypatch):
+    from paylake.operators.cleaning import Rates
+    from paylake.operators.quality import DEFAULT_RULES
+    from paylake.plans.incremental import merge_silver
+    from paylake.schema import SILVER_TABLE
+    from paylake.sources import catalog
+    from tests.rows import bronze
+
+    lake = catalog.Lakehouse(spark, f"grouped_{abs(hash(scratch)) % 10**8}", scratch + "/lake")
+    merge = lambda key, *rows: merge_silver(spark, lake, bronze(spark, *rows), Rates.of({}), DEFAULT_RULES, key)
+    merge("first", {"transaction_id": "A", "status": "pending"}, {"transaction_id": "B"}, {"transaction_id": "C", "user_id": None})
+    monkeypatch.setattr(catalog, "_rebalanced", None)
+    merge("second", {"transaction_id": "A", "_source_file": "landing/batch_01/a.csv"}, {"transaction_id": "C"})
+    assert sorted((r.transaction_id, r.status) for r in lake.read(SILVER_TABLE).collect()) == [(c, "completed") for c in "ABC"]
