@@ -42,6 +42,16 @@ def test_landing_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(landing_batch), EqualTo(landing_batch,batch_03)]" in plan
 
 
+def test_gold_inputs_hold_only_the_columns_that_gold_needs(spark, sf001, monkeypatch):
+    from paylake.jobs import lakehouse
+    from paylake.operators import metrics
+
+    written, stage = [], lakehouse.stage
+    monkeypatch.setattr(lakehouse, "stage", lambda spark, df, *more: written.append(df.columns) or stage(spark, df, *more))
+    assert lakehouse.silver_to_gold(spark, sf001).count() > 0
+    assert written == [metrics.INPUT_COLUMNS]
+
+
 def test_saved_changes_are_put_into_tables_without_a_shuffle(spark, scratch, monkeypatch):
     from paylake.operators.cleaning import Rates
     from paylake.operators.quality import DEFAULT_RULES
